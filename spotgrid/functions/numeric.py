@@ -30,4 +30,4 @@ def parse_decimal(text: Column, precision: int, scale: int) -> Column:
 
     Empty or non-numeric text, and values that do not fit, give NULL.
     """
-    return F.try_cast(text, f"decimal({precision},{scale})")
+    return text.try_cast(f"decimal({precision},{scale})")

@@ -7,10 +7,14 @@ compositions of the operators; the operators themselves take DataFrames.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spotgrid import catalog
-from spotgrid.operators import peak, quality, rolling
+from spotgrid import catalog, session
+from spotgrid.operators import ingest, peak, quality, rolling
+from spotgrid.plans import jobs
+from spotgrid.sources import decode, landing, records
 
 
 # ---------------------------------------------------------------- quality
@@ -77,3 +81,131 @@ def peak_period_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_offpeak_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return peak.peak_offpeak_monthly(catalog.settled_prices(spark, data_dir))
+
+
+# ---------------------------------------------------------------- landing zone
+
+def list_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.list_report_files(catalog.report_files(spark, data_dir))
+
+
+def folder_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.folder_dates(catalog.report_files(spark, data_dir))
+
+
+def decode_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode.decode_report_lines(records.listed_files(catalog.report_files(spark, data_dir)))
+
+
+def region_solution_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.region_solution_records(catalog.report_files(spark, data_dir))
+
+
+def rejected_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.rejected_report_files(catalog.report_files(spark, data_dir))
+
+
+def first_published_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.first_published_prices(catalog.report_files(spark, data_dir))
+
+
+def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.price_revisions(catalog.report_files(spark, data_dir))
+
+
+def duplicate_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.duplicate_report_files(catalog.report_files(spark, data_dir))
+
+
+def late_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.late_report_files(catalog.report_files(spark, data_dir))
+
+
+def intervention_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.intervention_records(catalog.report_files(spark, data_dir))
+
+
+def report_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.report_record_counts(catalog.report_files(spark, data_dir))
+
+
+def approx_published_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.approx_published_keys(catalog.report_files(spark, data_dir))
+
+
+# ---------------------------------------------------------------- loading
+
+def _plan(spark: SparkSession, data_dir: str, **kw) -> jobs.LoadResult:
+    return jobs.plan_load(
+        catalog.report_files(spark, data_dir),
+        catalog.settled_prices(spark, data_dir),
+        catalog.market_regions(spark, data_dir),
+        **kw,
+    )
+
+
+def pending_day_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.pending_day_folders(
+        landing.list_report_files(catalog.report_files(spark, data_dir)),
+        catalog.settled_prices(spark, data_dir),
+        catalog.market_regions(spark, data_dir),
+    )
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _plan(spark, data_dir).violations
+
+
+def new_price_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _plan(spark, data_dir).inserted.select(*catalog.SPOT_PRICES_SCHEMA.fieldNames())
+
+
+def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _plan(spark, data_dir).stats
+
+
+def _staged_store(spark: SparkSession, data_dir: str, name: str):
+    """A writable month-partitioned copy of the stored fact table."""
+    return jobs.stage_store(
+        spark, session.scratch_path(spark, name), catalog.settled_prices(spark, data_dir)
+    )
+
+
+def ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _staged_store(spark, data_dir, "ingest_reports")
+    jobs.load_reports(
+        catalog.report_files(spark, data_dir), store, catalog.market_regions(spark, data_dir)
+    )
+    return store.read()
+
+
+def backfill_date_range(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date = dt.date(2026, 5, 1),
+    end: dt.date = dt.date(2026, 5, 31),
+) -> DataFrame:
+    store = _staged_store(spark, data_dir, "backfill")
+    result = jobs.load_reports(
+        catalog.report_files(spark, data_dir),
+        store,
+        catalog.market_regions(spark, data_dir),
+        start=start,
+        end=end,
+    )
+    return result.inserted.select(*catalog.SPOT_PRICES_SCHEMA.fieldNames())
+
+
+def replay_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _staged_store(spark, data_dir, "replay")
+    runs = jobs.replay_daily_loads(
+        catalog.report_files(spark, data_dir), store, catalog.market_regions(spark, data_dir)
+    )
+    return spark.createDataFrame(
+        [(r["run_day"], r["folders_read"], r["rows_inserted"], r["rows_total"]) for r in runs],
+        jobs.REPLAY_SCHEMA,
+    )
+
+
+def month_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.month_partition_counts(ingest_reports(spark, data_dir))
