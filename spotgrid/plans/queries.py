@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from spotgrid import catalog, session
-from spotgrid.operators import ingest, peak, quality, rolling
+from spotgrid.operators import forecast_eval, ingest, peak, quality, reports, rolling
 from spotgrid.plans import jobs
 from spotgrid.sources import decode, landing, records
 
@@ -209,3 +209,73 @@ def replay_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.month_partition_counts(ingest_reports(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reports
+
+def gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.gap_runs(catalog.settled_prices(spark, data_dir))
+
+
+def spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.spike_episodes(catalog.settled_prices(spark, data_dir))
+
+
+def region_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.region_day_summary(catalog.settled_prices(spark, data_dir))
+
+
+def completeness_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.completeness_by_region_month(
+        catalog.settled_prices(spark, data_dir), catalog.market_regions(spark, data_dir)
+    )
+
+
+def orphan_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.orphan_regions(
+        catalog.market_regions(spark, data_dir),
+        catalog.settled_prices(spark, data_dir),
+        catalog.forecast_history(spark, data_dir),
+    )
+
+
+def cross_region_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cross_region_spread(
+        catalog.settled_prices(spark, data_dir), catalog.market_regions(spark, data_dir)
+    )
+
+
+def hourly_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hourly_price_profile(catalog.settled_prices(spark, data_dir))
+
+
+def region_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.region_month_rollup(catalog.settled_prices(spark, data_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_price_quantiles(catalog.settled_prices(spark, data_dir))
+
+
+# ---------------------------------------------------------------- stored forecasts
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_eval.forecast_accuracy(
+        catalog.forecast_history(spark, data_dir), catalog.settled_prices(spark, data_dir)
+    )
+
+
+def forecast_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_eval.forecast_band_coverage(
+        catalog.forecast_history(spark, data_dir), catalog.settled_prices(spark, data_dir)
+    )
+
+
+def forecast_run_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_eval.forecast_run_extent(catalog.forecast_history(spark, data_dir))
+
+
+def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_eval.forecast_error_by_horizon(
+        catalog.forecast_history(spark, data_dir), catalog.settled_prices(spark, data_dir)
+    )
