@@ -10,11 +10,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spotgrid import catalog, session
-from spotgrid.operators import forecast_eval, ingest, peak, quality, reports, rolling
-from spotgrid.plans import jobs
-from spotgrid.sources import decode, landing, records
+from spotgrid.operators import anomaly, forecast, forecast_eval, ingest, peak, quality, reports, rolling, series
+from spotgrid.plans import enrich, jobs
+from spotgrid.sources import decode, landing, records, store
 
 
 # ---------------------------------------------------------------- quality
@@ -279,3 +280,73 @@ def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_eval.forecast_error_by_horizon(
         catalog.forecast_history(spark, data_dir), catalog.settled_prices(spark, data_dir)
     )
+
+
+# ---------------------------------------------------------------- anomalies
+
+def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.standardized_features(catalog.settled_prices(spark, data_dir))
+
+
+def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.price_anomalies(catalog.settled_prices(spark, data_dir))
+
+
+def anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.anomaly_rate(price_anomalies(spark, data_dir))
+
+
+# ---------------------------------------------------------------- forecasting
+
+def region_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.region_series(catalog.settled_prices(spark, data_dir))
+
+
+def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.series_extent(region_series(spark, data_dir))
+
+
+def history_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.history_guard(region_series(spark, data_dir))
+
+
+def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.holdout_split(region_series(spark, data_dir))
+
+
+def future_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    prices = series.price_series(catalog.settled_prices(spark, data_dir))
+    return forecast.future_grid(forecast.last_instants(prices))
+
+
+def seasonal_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    prices = series.price_series(catalog.settled_prices(spark, data_dir))
+    return forecast.fit_seasonal(prices).to_frame(spark)
+
+
+def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.seasonal_forecast(series.price_series(catalog.settled_prices(spark, data_dir)))
+
+
+def holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.holdout_backtest(series.price_series(catalog.settled_prices(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- jobs
+
+def analytics_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich.enriched_rows(catalog.settled_prices(spark, data_dir))
+
+
+def default_run_ts(prices: DataFrame) -> dt.datetime:
+    """A repeatable run time: the latest stored interval end."""
+    latest = prices.agg(F.max("ts")).first()[0]
+    return latest or dt.datetime(1970, 1, 1)
+
+
+def forecast_prices(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    prices = catalog.settled_prices(spark, data_dir)
+    table = store.forecast_table(spark, session.scratch_path(spark, "forecast_prices"))
+    table.create(catalog.forecast_history(spark, data_dir))
+    enrich.run_forecast(prices, table, run_ts or default_run_ts(prices))
+    return table.read().drop("month")

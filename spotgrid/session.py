@@ -64,3 +64,29 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write below the checkpoint root."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``spotgrid`` importable in the Python workers of this application.
+
+    Stages that run Python on executors (report decoding, the forest, the
+    forecast fit) need the package there.  It is zipped once per application
+    on the driver and added with ``addPyFile``, which serves it to every
+    executor, as ``spark-submit --py-files`` would.
+    """
+    import pathlib
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = pathlib.Path(__file__).resolve().parent
+    target = pathlib.Path(tempfile.mkdtemp(prefix="spotgrid-pyfiles-")) / "spotgrid.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(package.rglob("*.py")):
+            zf.write(path, path.relative_to(package.parent).as_posix())
+    sc.addPyFile(str(target))
+    _SHIPPED.add(sc.applicationId)

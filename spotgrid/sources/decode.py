@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spotgrid.session import ship_package
+
 DECODED_SCHEMA = T.StructType(
     [
         T.StructField("file_path", T.StringType()),
@@ -128,6 +130,7 @@ def decode_files(files: DataFrame, tables: list[str] | None = None) -> DataFrame
     ``files`` needs ``file_path, content, is_zip``.  An unreadable ZIP gives
     one row with ``error`` set and no records.
     """
+    ship_package(files.sparkSession)
     wanted = frozenset(tables) if tables is not None else None
     return files.select("file_path", "content", "is_zip").mapInArrow(
         _decoder(wanted), DECODED_SCHEMA
