@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spotgrid import catalog, session
 from spotgrid.operators import anomaly, forecast, forecast_eval, ingest, peak, quality, reports, rolling, series
-from spotgrid.plans import enrich, jobs
+from spotgrid.plans import daily, enrich, jobs
 from spotgrid.sources import decode, landing, records, store
 
 
@@ -350,3 +350,18 @@ def forecast_prices(spark: SparkSession, data_dir: str, run_ts: dt.datetime | No
     table.create(catalog.forecast_history(spark, data_dir))
     enrich.run_forecast(prices, table, run_ts or default_run_ts(prices))
     return table.read().drop("month")
+
+
+def daily_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    work = session.scratch_path(spark, "daily_run")
+    prices = catalog.settled_prices(spark, data_dir)
+    jobs.stage_store(spark, f"{work}/spot_prices", prices)
+    store.forecast_table(spark, f"{work}/price_forecast").create(catalog.forecast_history(spark, data_dir))
+    paths = daily.DailyPaths(f"{work}/spot_prices", f"{work}/price_analytics", f"{work}/price_forecast")
+    return daily.daily_pipeline(
+        spark,
+        catalog.report_files(spark, data_dir),
+        catalog.market_regions(spark, data_dir),
+        paths,
+        run_ts or default_run_ts(prices),
+    )
