@@ -18,7 +18,7 @@ from spotgrid.functions.market_time import market_month
 from spotgrid.functions.plan import materialize
 from spotgrid.operators import ingest as ing
 from spotgrid.sources import records as rec
-from spotgrid.sources.landing import DEFAULT_ROOT, folder_filter, list_report_files
+from spotgrid.sources.landing import DEFAULT_ROOT, folder_filter, list_report_files, with_listing
 from spotgrid.sources.store import MonthTable, price_table
 
 log = logging.getLogger(__name__)
@@ -67,8 +67,9 @@ def plan_load(
     listing = list_report_files(landing, root)
     pending = materialize(ing.pending_day_folders(listing, stored, regions, start, end))
     folders = [r.folder for r in pending.select("folder").collect()]
-    wanted = landing.where(folder_filter(folders, root)).select("file_path", "content")
-    files = listing.join(pending.select("folder"), "folder", "left_semi").join(wanted, "file_path")
+    files = with_listing(
+        landing.where(folder_filter(folders, root)).select("file_path", "content"), root
+    ).where(F.col("folder").isin(folders))
     parsed = materialize(rec.parse_price_records(landing, root, files=files))
     typed = rec.typed_records(parsed)
     rejected = rec.rejected_files(parsed)

@@ -130,11 +130,15 @@ def decode_files(files: DataFrame, tables: list[str] | None = None) -> DataFrame
     ``files`` needs ``file_path, content, is_zip``.  An unreadable ZIP gives
     one row with ``error`` set and no records.
     """
-    ship_package(files.sparkSession)
+    spark = files.sparkSession
+    ship_package(spark)
     wanted = frozenset(tables) if tables is not None else None
-    return files.select("file_path", "content", "is_zip").mapInArrow(
-        _decoder(wanted), DECODED_SCHEMA
-    )
+    inputs = files.select("file_path", "content", "is_zip")
+    cores = spark.sparkContext.defaultParallelism
+    if inputs.rdd.getNumPartitions() < cores:
+        # a landing table stored as a single split would decode on one core
+        inputs = inputs.repartition(cores)
+    return inputs.mapInArrow(_decoder(wanted), DECODED_SCHEMA)
 
 
 def decode_report_lines(files: DataFrame) -> DataFrame:

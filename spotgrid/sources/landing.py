@@ -74,29 +74,32 @@ def folder_dates(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     )
 
 
-def list_report_files(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
-    """Report files directly inside a validly dated day folder.
+def with_listing(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
+    """Keep report files of dated day folders, adding the listing columns.
 
-    Columns ``file_path, folder, day, file_name, is_zip``.  Content is not
-    read, so the scan prunes it away.
+    The listing is a function of the path alone, so it filters the rows it
+    is given (content included) without any join.
     """
-    parts = split_path(files.select("file_path"), root)
+    parts = split_path(files, root)
     return (
         parts.where(F.size("_parts") == 2)
-        .select(
-            "file_path",
-            F.col("_parts")[0].alias("folder"),
-            F.col("_parts")[1].alias("file_name"),
-        )
+        .withColumn("folder", F.col("_parts")[0])
+        .withColumn("file_name", F.col("_parts")[1])
         .withColumn("day", folder_date(F.col("folder")))
         .where(F.col("day").isNotNull() & F.col("file_name").rlike(REPORT_SUFFIX))
-        .select(
-            "file_path",
-            "folder",
-            "day",
-            "file_name",
-            F.lower(F.col("file_name")).endswith(".zip").alias("is_zip"),
-        )
+        .withColumn("is_zip", F.lower(F.col("file_name")).endswith(".zip"))
+        .drop("_parts")
+    )
+
+
+def list_report_files(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
+    """Report files directly inside a validly dated day folder.
+
+    Columns ``file_path, folder, day, file_name, is_zip``.  Content is not
+    read, so the scan prunes it away.
+    """
+    return with_listing(files.select("file_path"), root).select(
+        "file_path", "folder", "day", "file_name", "is_zip"
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spotgrid.functions.market_time import market_date, parse_market_time
 from spotgrid.functions.numeric import parse_decimal
 from spotgrid.sources.decode import decode_files
-from spotgrid.sources.landing import DEFAULT_ROOT, list_report_files, path_order
+from spotgrid.sources.landing import DEFAULT_ROOT, list_report_files, path_order, with_listing
 
 PRICE_TABLE = "REGIONSOLUTION"
 
@@ -34,9 +34,8 @@ RECORD_COLUMNS = ["file_path", "line_no", "ts", "region", "price", "demand", "av
 
 
 def listed_files(landing: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
-    """Listed report files joined back to their content."""
-    listing = list_report_files(landing, root)
-    return listing.join(landing.select("file_path", "content"), "file_path")
+    """Listed report files with their content, filtered in place (no join)."""
+    return with_listing(landing.select("file_path", "content"), root)
 
 
 def _last_position(fields: Column, name: str) -> Column:

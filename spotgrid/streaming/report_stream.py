@@ -37,7 +37,7 @@ from spotgrid.functions.plan import broadcast_if_small, materialize
 from spotgrid.operators import ingest as ing
 from spotgrid.operators import quality, rolling
 from spotgrid.sources import records as rec
-from spotgrid.sources.landing import DEFAULT_ROOT, list_report_files
+from spotgrid.sources.landing import DEFAULT_ROOT, with_listing
 from spotgrid.sources.store import MonthTable, _with_month_field
 
 log = logging.getLogger(__name__)
@@ -189,10 +189,9 @@ def start_report_stream(
             raise RuntimeError(f"stopping before epoch {epoch}")
         staged = f"{tables.epochs}/epoch={epoch}"
         if not _exists(spark, f"{staged}/_SUCCESS"):
-            listing = list_report_files(batch, root)
+            files = with_listing(batch.select("file_path", "content"), root)
             if loaded_days:
-                listing = listing.where(~F.col("day").isin(loaded_days))
-            files = listing.join(batch.select("file_path", "content"), "file_path")
+                files = files.where(~F.col("day").isin(loaded_days))
             parsed = materialize(rec.parse_price_records(batch, root, files=files))
             typed = rec.typed_records(parsed)
             violations = ing.constraint_violations(typed)
