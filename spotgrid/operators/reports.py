@@ -238,6 +238,42 @@ def approx_price_quantiles(prices: DataFrame, accuracy: int = 10_000) -> DataFra
     )
 
 
+def reserve_margin_daily(prices: DataFrame, low: float = 0.10) -> DataFrame:
+    """Per market date and region: generation margin over demand.
+
+    The margin of an interval is ``(available_gen - demand) / demand``;
+    intervals without both values, or with zero demand, are left out.
+    ``n_low`` counts intervals whose margin is below ``low``.
+    """
+    margin = F.try_divide(
+        F.col("available_gen").cast("double") - F.col("demand").cast("double"),
+        F.when(F.col("demand") != 0, F.col("demand").cast("double")),
+    )
+    return (
+        prices.select("ts", "region", margin.alias("margin"))
+        .where(F.col("margin").isNotNull())
+        .groupBy(market_date("ts").alias("day"), "region")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.min("margin").alias("min_margin"),
+            F.avg("margin").alias("avg_margin"),
+            F.count_if(F.col("margin") < low).alias("n_low"),
+        )
+    )
+
+
+def demand_price_correlation(prices: DataFrame) -> DataFrame:
+    """Pearson correlation of price with demand per region and market month.
+
+    NULL where it is undefined: fewer than 2 intervals or a constant series.
+    """
+    both = prices.where(F.col("price").isNotNull() & F.col("demand").isNotNull())
+    return both.groupBy("region", market_month("ts").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.corr(F.col("price").cast("double"), F.col("demand").cast("double")).alias("correlation"),
+    )
+
+
 _MEAN4 = (
     "CAST(SIGN(SUM(price)) * ((200 * ABS(SUM(CAST(price * 100 AS BIGINT))) + COUNT(price))"
     " // (2 * COUNT(price))) / 10000.0 AS DECIMAL(10,4))"
@@ -317,3 +353,20 @@ SELECT CASE GROUPING(region, month) WHEN 0 THEN 'region_month' WHEN 1 THEN 'regi
 FROM (SELECT region, price, strftime(timezone('Australia/Brisbane', ts), '%Y-%m') AS month FROM settled_prices) t
 GROUP BY CUBE (region, month)
 """
+
+RESERVE_MARGIN_DAILY_SQL = """
+SELECT CAST(timezone('Australia/Brisbane', ts) AS DATE) AS day, region, COUNT(*) AS n_rows,
+       MIN(m) AS min_margin, AVG(m) AS avg_margin, COUNT(*) FILTER (WHERE m < 0.1) AS n_low
+FROM (SELECT ts, region,
+             (CAST(available_gen AS DOUBLE) - CAST(demand AS DOUBLE)) / CAST(demand AS DOUBLE) AS m
+      FROM settled_prices WHERE available_gen IS NOT NULL AND demand IS NOT NULL AND demand <> 0) t
+GROUP BY 1, 2
+"""
+
+DEMAND_PRICE_CORRELATION_SQL = """
+SELECT region, strftime(timezone('Australia/Brisbane', ts), '%Y-%m') AS month, COUNT(*) AS n_rows,
+       CASE WHEN isnan(CORR(CAST(price AS DOUBLE), CAST(demand AS DOUBLE))) THEN NULL
+            ELSE CORR(CAST(price AS DOUBLE), CAST(demand AS DOUBLE)) END AS correlation
+FROM settled_prices WHERE price IS NOT NULL AND demand IS NOT NULL
+GROUP BY 1, 2
+"""

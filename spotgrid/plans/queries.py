@@ -254,6 +254,14 @@ def region_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.region_month_rollup(catalog.settled_prices(spark, data_dir))
 
 
+def reserve_margin_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.reserve_margin_daily(catalog.settled_prices(spark, data_dir))
+
+
+def demand_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.demand_price_correlation(catalog.settled_prices(spark, data_dir))
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_price_quantiles(catalog.settled_prices(spark, data_dir))
 

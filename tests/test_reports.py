@@ -17,6 +17,8 @@ REPORT_CASES = [
     ("region_day_summary", reports.REGION_DAY_SUMMARY_SQL),
     ("hourly_price_profile", reports.HOURLY_PRICE_PROFILE_SQL),
     ("region_month_rollup", reports.REGION_MONTH_ROLLUP_SQL),
+    ("reserve_margin_daily", reports.RESERVE_MARGIN_DAILY_SQL),
+    ("demand_price_correlation", reports.DEMAND_PRICE_CORRELATION_SQL),
 ]
 
 
