@@ -14,9 +14,12 @@ def exact_mean(total: Column, count: Column, scale: int, precision: int = 10) ->
     """``total / count`` rounded half away from zero; NULL when count is 0.
 
     Decimal division keeps 20 fractional digits, far more than the final
-    scale, so the single rounding step decides the last digit.
+    scale, so the single rounding step decides the last digit.  A mean too
+    large for the type raises, whatever the ANSI setting.
     """
-    return F.round(F.try_divide(total, count), scale).cast(f"decimal({precision},{scale})")
+    from spotgrid.functions.checked import checked_decimal
+
+    return checked_decimal(F.try_divide(total, count), precision, scale, "mean")
 
 
 def mean_of(col: Column | str, scale: int = 4, precision: int = 10) -> Column:
