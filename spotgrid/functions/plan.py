@@ -5,20 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotgrid.session import ensure_checkpoint_dir
+from spotgrid.session import scratch_path
 
 # A side joined by broadcast must stay below this many rows.
 BROADCAST_MAX_ROWS = 200_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and
+    read it back, cutting its lineage.
 
-    Reliable checkpoints survive the loss of an executor, unlike cached or
-    locally checkpointed blocks.
+    The written table survives the loss of an executor, unlike cached or
+    locally checkpointed blocks.  Unlike an unpersisted ``checkpoint()``,
+    which runs its plan once to count and again to write, this runs the
+    plan once.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -42,7 +42,7 @@ class ForestParams:
     max_samples: int = 256
     contamination: float = 0.05
     seed: int = 42
-    pool_factor: int = 64
+    pool_factor: int = 16
 
 
 def valid_rows(rows: DataFrame) -> DataFrame:
@@ -153,6 +153,9 @@ def fit_forest(rows: DataFrame, params: ForestParams = ForestParams()) -> tuple[
     # a uniform pool: rows whose hash falls in the lowest pool_size / n share
     unit = (F.abs(pool_hash % F.lit(1 << 52)) / F.lit(float(1 << 52)))
     pool = valid.where(unit < F.lit(min(1.0, 2.0 * pool_size / n))) if n > pool_size else valid
+    # the pool is at most pool_factor * psi rows; spreading it first lets
+    # every core expand and rank its share of the tree samples
+    pool = pool.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     per_tree = pool.select(*key, "price_z", "demand_z", F.explode(F.sequence(F.lit(0), F.lit(params.trees - 1))).alias("tree"))
     ranked = per_tree.withColumn(
         "_h", F.xxhash64(F.lit(params.seed), F.col("tree"), *key)

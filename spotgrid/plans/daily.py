@@ -51,7 +51,10 @@ def daily_pipeline(
     store = price_table(spark, paths.prices)
     load = jobs.load_reports(landing, store, regions, root)
     prices = store.read().drop("month")
-    report = quality.validation_summary(prices)
+    validation = quality.validation_report(prices)
+    report = validation.summary
+    for r in validation.top_spikes.limit(5).collect():
+        log.info("spike %s %s z=%s", r.region, r.ts, r.z_score)
     enriched = enrich.run_analytics(prices, analytics_table(spark, paths.analytics))
     forecasts = enrich.run_forecast(prices, forecast_table(spark, paths.forecasts), run_ts)
     steps = [

@@ -91,17 +91,21 @@ def load_reports(
     root: str = DEFAULT_ROOT,
     start: dt.date | None = None,
     end: dt.date | None = None,
+    quarantine: str | None = None,
 ) -> LoadResult:
     """Run one incremental load and append the new keys to ``store``.
 
     Fails with ``ConstraintViolation`` before any write if a record of a
-    pending folder breaks a rule.  A second run on the result inserts
-    nothing.
+    pending folder breaks a rule.  Rejected files, with their reason, are
+    appended to the ``quarantine`` folder when one is given (default: next
+    to the table).  A second run on the result inserts nothing.
     """
     result = plan_load(landing, store.read(), regions, root, start, end)
     if not result.violations.isEmpty():
         sample = [tuple(r) for r in result.violations.limit(5).collect()]
         raise ConstraintViolation(f"records break table constraints, e.g. {sample}")
+    quarantine = quarantine or f"{store.path}_quarantine"
+    result.rejected.withColumn("checked_at", F.current_timestamp()).write.mode("append").parquet(quarantine)
     store.append(result.inserted.drop("file_path", "month"))
     for r in result.stats.collect():
         log.info("loaded %s: %s", r.folder, r.asDict())

@@ -175,7 +175,10 @@ def _staged_store(spark: SparkSession, data_dir: str, name: str):
 def ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _staged_store(spark, data_dir, "ingest_reports")
     jobs.load_reports(
-        catalog.report_files(spark, data_dir), store, catalog.market_regions(spark, data_dir)
+        catalog.report_files(spark, data_dir),
+        store,
+        catalog.market_regions(spark, data_dir),
+        quarantine=f"{store.path}_quarantine",
     )
     return store.read()
 
@@ -343,7 +346,9 @@ def holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def analytics_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.enriched_rows(catalog.settled_prices(spark, data_dir))
+    table = store.analytics_table(spark, session.scratch_path(spark, "price_analytics"))
+    enrich.run_analytics(catalog.settled_prices(spark, data_dir), table)
+    return table.read().drop("month")
 
 
 def default_run_ts(prices: DataFrame) -> dt.datetime:
