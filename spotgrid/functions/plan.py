@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +28,17 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialize a derived side and broadcast it only if its size is checked.
-
-    The side is computed once and written to the checkpoint folder; its row
-    count is then read from that copy.  Below ``max_rows`` the copy is
-    broadcast; above it the caller's join stays a shuffle join, where AQE
-    splits skewed partitions.
+    """Broadcast a derived side only after checking its row count.
+
+    The side (an aggregate: per-region statistics, monthly means) is
+    persisted and counted once.  At or below ``max_rows`` the persisted
+    copy is broadcast; above it the copy is released and the caller's join
+    stays a shuffle join, where AQE splits skewed partitions.  The copy
+    keeps its lineage, so a lost executor's blocks are recomputed from the
+    aggregate's input.
     """
-    stored = materialize(df)
-    n = stored.count()
-    return F.broadcast(stored) if n <= max_rows else stored
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df

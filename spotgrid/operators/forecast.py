@@ -250,8 +250,8 @@ class FittedModels:
             delta = np.asarray(a[2:])
             rows.append((
                 r, int(self.counts[r]),
-                dt.datetime.fromtimestamp(t0, dt.timezone.utc).replace(tzinfo=None),
-                dt.datetime.fromtimestamp(t0 + span, dt.timezone.utc).replace(tzinfo=None),
+                dt.datetime.fromtimestamp(t0, dt.timezone.utc),
+                dt.datetime.fromtimestamp(t0 + span, dt.timezone.utc),
                 float(ys), float(np.sqrt(self.sigma2[r]) * ys),
                 [float(v) for v in a], [float(v) for v in b], float(np.mean(delta**2)) if delta.size else 0.0,
             ))

@@ -14,6 +14,7 @@ from spotgrid.plans import enrich, jobs
 from spotgrid.sources import landing
 from spotgrid.sources.store import analytics_table, forecast_table, price_table
 
+# Report files and prices in these tests are made up for the test.
 HEADER = "I,P5MIN,REGIONSOLUTION,1,INTERVENTION,INTERVAL_DATETIME,REGIONID,RRP,TOTALDEMAND,AVAILABLEGENERATION"
 REGIONS = ["R1", "R2", "R3", "R4", "R5"]
 

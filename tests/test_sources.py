@@ -77,6 +77,7 @@ def _zip(members: list[tuple[str, bytes]]) -> bytes:
     return buf.getvalue()
 
 
+# Report files in these tests are made up for the test; so are their prices.
 HEADER = "I,P5MIN,REGIONSOLUTION,1,INTERVENTION,INTERVAL_DATETIME,REGIONID,RRP,TOTALDEMAND,AVAILABLEGENERATION"
 
 
@@ -155,6 +156,7 @@ def test_folder_dates_edge_cases(spark):
 
 @pytest.mark.parametrize("bad", [b"\xff\xfe", b"ok"])
 def test_invalid_utf8_in_comment_kept(spark, bad):
+    # deliberately invalid UTF-8 bytes, made up for the test
     content = b"C," + bad + b"\r\n" + _csv(HEADER, 'D,P5MIN,REGIONSOLUTION,1,0,"2026/05/11 00:05:00",NSW1,1,1,1')
     files = _landing(spark, {"/data/landing/X_20260511/a.csv": content})
     assert records.region_solution_records(files).count() == 1
