@@ -22,7 +22,7 @@ from spotgrid.functions.plan import materialize
 MONTH = "month"
 
 
-def _with_month_field(schema: T.StructType) -> T.StructType:
+def with_month_field(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(MONTH, T.StringType())])
 
 
@@ -49,9 +49,9 @@ class MonthTable:
     def read(self, months: list[str] | None = None) -> DataFrame:
         """All rows with their ``month``; an absent table reads as empty."""
         if not self.exists():
-            return self.spark.createDataFrame([], _with_month_field(self.schema))
+            return self.spark.createDataFrame([], with_month_field(self.schema))
         df = (
-            self.spark.read.schema(_with_month_field(self.schema))
+            self.spark.read.schema(with_month_field(self.schema))
             .option("basePath", self.path)
             .parquet(self.path)
         )

@@ -38,7 +38,7 @@ from spotgrid.operators import ingest as ing
 from spotgrid.operators import quality, rolling
 from spotgrid.sources import records as rec
 from spotgrid.sources.landing import DEFAULT_ROOT, with_listing
-from spotgrid.sources.store import MonthTable, _with_month_field
+from spotgrid.sources.store import MonthTable, with_month_field
 
 log = logging.getLogger(__name__)
 
@@ -205,7 +205,7 @@ def start_report_stream(
             new = ing.new_price_keys(first, store.read(months).select("ts", "region"))
             _overwrite_epoch(rec.rejected_files(parsed), tables.quarantine, epoch)
             new.drop("file_path").write.mode("overwrite").parquet(staged)
-        rows = spark.read.schema(_with_month_field(store.schema)).parquet(staged)
+        rows = spark.read.schema(with_month_field(store.schema)).parquet(staged)
         publish_batch(rows, epoch, store, stats, tables)
         seen["epochs"] += 1
 
