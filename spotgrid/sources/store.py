@@ -40,15 +40,33 @@ class MonthTable:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
-    def exists(self) -> bool:
+    def _fs_path(self):
         jvm = self.spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+    def exists(self) -> bool:
+        fs, jpath = self._fs_path()
         return fs.exists(jpath)
 
+    def has_rows(self) -> bool:
+        """Whether any month partition has been written."""
+        fs, jpath = self._fs_path()
+        if not fs.exists(jpath):
+            return False
+        return any(
+            st.isDirectory() and st.getPath().getName().startswith(f"{MONTH}=")
+            for st in fs.listStatus(jpath)
+        )
+
     def read(self, months: list[str] | None = None) -> DataFrame:
-        """All rows with their ``month``; an absent table reads as empty."""
-        if not self.exists():
+        """All rows with their ``month``; a table without rows reads as empty.
+
+        A table with no month folder yet is returned as an in-memory empty
+        frame, so that no plan over it is fixed to a layout without the
+        partition column.
+        """
+        if not self.has_rows():
             return self.spark.createDataFrame([], with_month_field(self.schema))
         df = (
             self.spark.read.schema(with_month_field(self.schema))
