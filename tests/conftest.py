@@ -45,7 +45,7 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session", params=["sf0.001", "sf0.01"])
+@pytest.fixture(scope="session", params=["sf0.001", "sf0.01", "odd"])
 def sf_dir(request) -> str:
     path = data_root() / request.param
     if not path.exists():

@@ -162,3 +162,14 @@ def test_invalid_utf8_in_comment_kept(spark, bad):
     assert records.region_solution_records(files).count() == 1
     lines = decode.decode_report_lines(records.listed_files(files)).collect()
     assert lines[0].line_no == 1 and lines[0].fields[0] == "C"
+
+
+def test_approx_published_keys_close_to_exact(spark, sf_dir):
+    files = catalog.report_files(spark, sf_dir)
+    exact = {}
+    for r in oracle.all_records(sf_dir)[0]:
+        exact.setdefault(r["folder"], set()).add((r["ts"], r["region"]))
+    got = {r.folder: r for r in records.approx_published_keys(files).collect()}
+    assert set(got) == set(exact)
+    for folder, keys in exact.items():
+        assert abs(got[folder].approx_keys - len(keys)) <= 0.02 * len(keys)
