@@ -41,7 +41,7 @@ class DailyPaths:
 
 def daily_pipeline(
     spark: SparkSession,
-    landing: DataFrame,
+    landing,
     regions: DataFrame,
     paths: DailyPaths,
     run_ts: dt.datetime,

@@ -18,7 +18,7 @@ from spotgrid.functions.market_time import market_month
 from spotgrid.functions.plan import materialize
 from spotgrid.operators import ingest as ing
 from spotgrid.sources import records as rec
-from spotgrid.sources.landing import DEFAULT_ROOT, folder_filter, list_report_files, with_listing
+from spotgrid.sources.landing import DEFAULT_ROOT, as_landing, list_report_files, with_listing
 from spotgrid.sources.store import MonthTable, price_table
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def _stored_months(stored: DataFrame, months: list[str]) -> DataFrame:
 
 
 def plan_load(
-    landing: DataFrame,
+    landing,
     stored: DataFrame,
     regions: DataFrame,
     root: str = DEFAULT_ROOT,
@@ -57,20 +57,20 @@ def plan_load(
 ) -> LoadResult:
     """Everything one incremental load would do, without writing.
 
-    ``stored`` is the fact table as it is; with a ``month`` partition column
+    ``landing`` is a landing zone (``TableLanding``, ``FolderLanding``) or a
+    table of files.  ``stored`` is the fact table as it is; with a ``month`` partition column
     the key check reads only the months the new records touch.  Pending
     folders are resolved first; their names (one per day folder) become a
     path-prefix filter, so only their files are opened.  The parsed records
     and the new rows are written to the checkpoint folder, which cuts
     lineage and keeps the rows stable while the table is appended to.
     """
-    listing = list_report_files(landing, root)
+    zone = as_landing(landing, root)
+    listing = list_report_files(zone.listing(), root)
     pending = materialize(ing.pending_day_folders(listing, stored, regions, start, end))
     folders = [r.folder for r in pending.select("folder").collect()]
-    files = with_listing(
-        landing.where(folder_filter(folders, root)).select("file_path", "content"), root
-    ).where(F.col("folder").isin(folders))
-    parsed = materialize(rec.parse_price_records(landing, root, files=files))
+    files = with_listing(zone.files(folders), root).where(F.col("folder").isin(folders))
+    parsed = materialize(rec.parse_price_records(None, root, files=files))
     typed = rec.typed_records(parsed)
     rejected = rec.rejected_files(parsed)
     violations = ing.constraint_violations(typed)
@@ -85,7 +85,7 @@ def plan_load(
 
 
 def load_reports(
-    landing: DataFrame,
+    landing,
     store: MonthTable,
     regions: DataFrame,
     root: str = DEFAULT_ROOT,
@@ -119,16 +119,15 @@ def stage_store(spark: SparkSession, path: str, rows: DataFrame) -> MonthTable:
     return store
 
 
-def replay_daily_loads(
-    landing: DataFrame, store: MonthTable, regions: DataFrame, root: str = DEFAULT_ROOT
-) -> list[dict]:
+def replay_daily_loads(landing, store: MonthTable, regions: DataFrame, root: str = DEFAULT_ROOT) -> list[dict]:
     """Run the daily load once per landing date, oldest first.
 
     Run k sees folders dated on or before day k and the table left by the
     runs before it.  The loop is over runs, each a distributed job.
     """
+    zone = as_landing(landing, root)
     days = sorted(
-        r.day for r in list_report_files(landing, root).select("day").distinct().collect()
+        r.day for r in list_report_files(zone.listing(), root).select("day").distinct().collect()
     )
     out = []
     for day in days:

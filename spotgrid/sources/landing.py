@@ -9,6 +9,8 @@ folders, checksum and text files, undated folders) is not a report.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,50 @@ def read_landing(spark: SparkSession, root: str, folders: list[str] | None = Non
     )
 
 
+@dataclasses.dataclass
+class TableLanding:
+    """A landing zone kept as a table of files (``file_path, ..., content``).
+
+    ``files`` filters by path prefix, which Parquet turns into row-group
+    skipping on ``file_path``.
+    """
+
+    table: DataFrame
+    root: str = DEFAULT_ROOT
+
+    def listing(self) -> DataFrame:
+        return self.table.select("file_path", "modified_at", "length")
+
+    def files(self, folders: list[str]) -> DataFrame:
+        return self.table.where(folder_filter(folders, self.root)).select("file_path", "content")
+
+
+@dataclasses.dataclass
+class FolderLanding:
+    """A landing zone on a file system, read with Spark's ``binaryFile`` source.
+
+    The listing never reads file bytes, and ``files`` lists and opens only the
+    given day folders: ``binaryFile`` does not push path filters into the
+    scan, so folder pruning is done by the paths it is given.
+    """
+
+    spark: SparkSession
+    root: str
+
+    def listing(self) -> DataFrame:
+        return read_landing(self.spark, self.root).select("file_path", "modified_at", "length")
+
+    def files(self, folders: list[str]) -> DataFrame:
+        return read_landing(self.spark, self.root, folders).select("file_path", "content")
+
+
+def as_landing(landing, root: str = DEFAULT_ROOT):
+    """A landing zone object from a landing zone or a table of files."""
+    if isinstance(landing, DataFrame):
+        return TableLanding(landing, root)
+    return landing
+
+
 def folder_date(folder: Column) -> Column:
     """Date from the 8 characters after the last underscore of a folder name.
 

@@ -113,11 +113,12 @@ def classify_records(bound: DataFrame) -> DataFrame:
 
 
 def parse_price_records(
-    landing: DataFrame, root: str = DEFAULT_ROOT, files: DataFrame | None = None
+    landing: DataFrame | None, root: str = DEFAULT_ROOT, files: DataFrame | None = None
 ) -> DataFrame:
     """All bound price records with the raw text of their measures.
 
-    Columns: ``file_path, line_no, error, file_error, intervention, ts,
+    ``files`` (listed files with content) may be given instead of
+    ``landing``.  Columns: ``file_path, line_no, error, file_error, intervention, ts,
     region, price_text, demand_text, avail_text``.  ``file_error`` is the
     first error of the file (by line), the same on every row of the file; a
     window over the same file partitioning computes it without a shuffle.

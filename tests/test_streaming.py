@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spotgrid import catalog, session
 from spotgrid.plans import jobs
-from spotgrid.sources.landing import read_landing
+from spotgrid.sources.landing import FolderLanding
 from spotgrid.sources.store import price_table
 from spotgrid.streaming import report_stream as rs
 
@@ -67,7 +67,7 @@ def test_binary_file_batch_and_stream_agree(spark):
 
     batch_store = price_table(spark, session.scratch_path(spark, "tree-batch"))
     batch_store.create(empty)
-    landing = read_landing(spark, root)
+    landing = FolderLanding(spark, root)
     result = jobs.load_reports(landing, batch_store, _regions(spark), root=root)
     assert result.n_inserted == 2 * (12 + 5)
 
