@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import csv
 import io
-import re
 import zipfile
 from collections.abc import Iterator
 
@@ -41,8 +40,6 @@ _ARROW_SCHEMA = pa.schema(
     ]
 )
 
-_LINE_BREAK = re.compile(r"\r\n|\r|\n")
-
 # Records streamed back per Arrow batch.
 _OUT_BATCH = 50_000
 
@@ -67,10 +64,15 @@ def split_records(text: str, tables: frozenset[str] | None = None):
     names one of them are kept; a substring test skips other lines before
     any CSV parsing.
     """
-    lines = _LINE_BREAK.split(text)
-    numbered = [(i + 1, ln) for i, ln in enumerate(lines) if ln]
-    if tables is not None:
-        numbered = [(i, ln) for i, ln in numbered if any(t in ln for t in tables)]
+    # CRLF, then lone CR, become LF: the same breaks as r"\r\n|\r|\n"
+    lines = text.replace("\r\n", "\n").replace("\r", "\n").split("\n")
+    if tables is None:
+        numbered = [(i, ln) for i, ln in enumerate(lines, 1) if ln]
+    elif len(tables) == 1:
+        (name,) = tables
+        numbered = [(i, ln) for i, ln in enumerate(lines, 1) if name in ln]
+    else:
+        numbered = [(i, ln) for i, ln in enumerate(lines, 1) if any(t in ln for t in tables)]
     if not numbered:
         return
     parsed = csv.reader([ln for _, ln in numbered])
