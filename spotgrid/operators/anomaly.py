@@ -52,30 +52,38 @@ def valid_rows(rows: DataFrame) -> DataFrame:
     return rows.where(cond)
 
 
-def feature_scaling(rows: DataFrame):
-    """One-row struct column: mean and population deviation of each feature."""
+def feature_scaling(rows: DataFrame) -> dict:
+    """Mean and population deviation of each feature over the valid rows.
+
+    Four numbers from one aggregate, kept on the driver and used as
+    literals, so later plans do not re-run the aggregate.
+    """
     stats = valid_rows(rows).agg(
         *[F.avg(F.col(f).cast("double")).alias(f"{f}_m") for f in FEATURES],
         *[F.stddev_pop(F.col(f).cast("double")).alias(f"{f}_s") for f in FEATURES],
-    )
-    return stats.select(F.struct(*stats.columns).alias("s")).scalar()
+    ).first()
+    return stats.asDict()
 
 
-def with_standardized(rows: DataFrame, reference: DataFrame | None = None) -> DataFrame:
+def with_standardized(rows: DataFrame, scaling: dict | None = None) -> DataFrame:
     """Add ``price_z`` and ``demand_z``; NULL unless both features exist.
 
-    Scaling comes from ``reference`` (default ``rows``).  A feature with zero
-    deviation scales to 0.
+    ``scaling`` comes from ``feature_scaling`` (default: of ``rows``).  A
+    feature with zero deviation scales to 0.
     """
-    s = feature_scaling(rows if reference is None else reference)
+    s = feature_scaling(rows) if scaling is None else scaling
     valid = F.lit(True)
     for f in FEATURES:
         valid = valid & F.col(f).isNotNull()
     out = rows
     for f in FEATURES:
-        z = F.when(s[f"{f}_s"] == 0, F.lit(0.0)).otherwise(
-            (F.col(f).cast("double") - s[f"{f}_m"]) / s[f"{f}_s"]
-        )
+        m, sd = s[f"{f}_m"], s[f"{f}_s"]
+        if m is None:
+            z = F.lit(None).cast("double")
+        elif not sd:
+            z = F.lit(0.0)
+        else:
+            z = (F.col(f).cast("double") - F.lit(m)) / F.lit(sd)
         out = out.withColumn(f"{f}_z", F.when(valid, z))
     return out
 
@@ -250,8 +258,9 @@ def with_anomaly_scores(
     anomalous; rows with a NULL feature get NULLs.
     """
     training = rows if training is None else training.select("ts", "region", "price", "demand")
-    nodes, psi = fit_forest(with_standardized(training), params)
-    z = with_standardized(rows, training)
+    scaling = feature_scaling(training)
+    nodes, psi = fit_forest(with_standardized(training, scaling), params)
+    z = with_standardized(rows, scaling)
     scored = materialize(score_rows(z, nodes, psi).drop("price_z", "demand_z"))
     cut = exact_quantile(scored, "_raw", params.contamination)
     score = F.col("_raw") - F.lit(cut) if cut is not None else F.lit(None).cast("double")
