@@ -19,22 +19,30 @@ STEP = dt.timedelta(minutes=5)
 def gap_runs(prices: DataFrame, step: dt.timedelta = STEP) -> DataFrame:
     """Maximal runs of missing grid instants inside each region's series.
 
-    The grid runs every ``step`` from the region's first ts.  Distinct grid
-    indices are ranked per region; index i and the index ranked next form a
+    The grid runs every ``step`` from the region's first ts up to its last.
+    Distinct grid indices are ranked per region; index i and the index ranked next form a
     gap when they differ by more than one.  Pairing ranks is an equi-join on
     ``(region, rank)``, which spreads evenly however large a region is.
     """
     step_us = micros(step)
     t = F.unix_micros(F.col("ts"))
-    first = broadcast_if_small(prices.groupBy("region").agg(F.min("ts").alias("_first")))
+    span = broadcast_if_small(
+        prices.groupBy("region").agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    )
     on_grid = (
         prices.select("region", "ts")
-        .join(first, "region")
+        .join(span, "region")
         .withColumn("_d", t - F.unix_micros(F.col("_first")))
         .where(F.col("_d") % step_us == 0)
         .select("region", "_first", (F.col("_d") / step_us).cast("bigint").alias("_g"))
-        .distinct()
     )
+    # an off-grid last row still closes the grid: its instants up to that row
+    # count, so one index past them stands in as a present end marker
+    last_d = F.unix_micros(F.col("_last")) - F.unix_micros(F.col("_first"))
+    end_marker = span.where(last_d % step_us != 0).select(
+        "region", "_first", (F.floor(last_d / step_us) + 1).cast("bigint").alias("_g")
+    )
+    on_grid = on_grid.unionByName(end_marker).distinct()
     ranked = dense_rank_in_series(on_grid, "region", F.col("_g") * step_us)
     nxt = ranked.select("region", (F.col("_rank") - 1).alias("_rank"), F.col("_g").alias("_next"))
     gaps = ranked.join(nxt, ["region", "_rank"]).where(F.col("_next") - F.col("_g") > 1)

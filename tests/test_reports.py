@@ -79,6 +79,8 @@ def _brute_gaps(rows):
             else:
                 run.append(t)
             t += dt.timedelta(minutes=5)
+        if run:
+            out.add((region, run[0], run[-1], len(run)))
     return out
 
 
@@ -95,6 +97,8 @@ def test_gap_runs_brute_force(spark):
             t += dt.timedelta(minutes=5)
     rows.append((rows[10][0], "A", "1"))  # a copy of a stored row
     rows.append((dt.datetime(2026, 4, 1, 3, 2), "A", "1"))  # off the grid
+    t_d = dt.datetime(2026, 4, 2)
+    rows += [(t_d, "D", "1"), (t_d + dt.timedelta(minutes=5), "D", "1"), (t_d + dt.timedelta(minutes=17), "D", "1")]
     got = {tuple(r) for r in reports.gap_runs(_prices(spark, rows)).collect()}
     assert got == _brute_gaps(rows)
 
