@@ -35,7 +35,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     copy is broadcast; above it the copy is released and the caller's join
     stays a shuffle join, where AQE splits skewed partitions.  The copy
     keeps its lineage, so a lost executor's blocks are recomputed from the
-    aggregate's input.
+    aggregate's input.  Spark refreshes a cached plan when its input path is
+    written, so a side that must stay fixed while its source changes should
+    be ``materialize``d first.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     if kept.count() <= max_rows:

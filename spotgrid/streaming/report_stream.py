@@ -178,7 +178,9 @@ def start_report_stream(
     spark = source.sparkSession
     stored = store.read()
     loaded_days = [r.day for r in quality.fully_loaded_days(stored, regions).select("day").collect()]
-    stats = broadcast_if_small(quality.region_price_stats(stored))
+    # written, not cached: Spark refreshes cached plans over a path when that
+    # path is written, and the statistics must stay those of the start
+    stats = broadcast_if_small(materialize(quality.region_price_stats(stored), "spike_stats"))
     rolling_table = tables.rolling_table()
     if not rolling_table.exists():
         rolling_table.create(rolling.rolling_price_stats(stored))
