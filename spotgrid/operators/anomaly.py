@@ -228,17 +228,20 @@ def score_rows(rows: DataFrame, nodes: DataFrame, psi: int) -> DataFrame:
     out_schema = T.StructType([*rows.schema.fields, T.StructField("_raw", T.DoubleType())])
     if psi == 0:
         return rows.withColumn("_raw", F.lit(None).cast("double"))
-    forest = _forest_arrays(nodes)
+    # the forest's size is fixed by its parameters; a broadcast variable
+    # ships it once per executor instead of once per task
+    forest = rows.sparkSession.sparkContext.broadcast(_forest_arrays(nodes))
     ship_package(rows.sparkSession)
     norm = float(average_path([psi])[0]) or 1.0
 
     def score(batches):
+        arrays = forest.value
         for pdf in batches:
             x = pdf[["price_z", "demand_z"]].to_numpy(dtype=float)
             ok = ~np.isnan(x).any(axis=1)
             raw = np.full(len(pdf), np.nan)
             if ok.any():
-                raw[ok] = -np.power(2.0, -mean_path_length(x[ok], forest) / norm)
+                raw[ok] = -np.power(2.0, -mean_path_length(x[ok], arrays) / norm)
             pdf["_raw"] = raw
             yield pdf
 

@@ -127,10 +127,14 @@ _PARTIAL_ARROW = pa.schema(
 )
 
 
-def _partials(stage: str, coefs: dict, scale: dict, spec: ModelSpec):
-    """Per-partition, per-region normal equations for one fitting stage."""
+def _partials(stage: str, model, spec: ModelSpec):
+    """Per-partition, per-region normal equations for one fitting stage.
+
+    ``model`` is a broadcast of ``(coefs, scale)``: a few floats per region.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coefs, scale = model.value
         acc: dict[str, list] = {}
         for batch in batches:
             pdf = batch.to_pandas()
@@ -278,10 +282,15 @@ def fit_seasonal(series: DataFrame, spec: ModelSpec = ModelSpec(), min_rows: int
     rows = feats.select("region", "t", "day_phase", "week_phase", "y")
     ship_package(series.sparkSession)
 
+    sc = series.sparkSession.sparkContext
+
     def run(stage: str) -> dict:
-        partial = rows.mapInArrow(_partials(stage, coefs, scale, spec), PARTIAL_SCHEMA)
+        model = sc.broadcast((coefs, scale))
+        partial = rows.mapInArrow(_partials(stage, model, spec), PARTIAL_SCHEMA)
         solved = partial.groupBy("region").applyInPandas(_solver(stage, coefs, sigma2, spec), SOLVED_SCHEMA)
-        return {r.region: r for r in solved.collect()}
+        out = {r.region: r for r in solved.collect()}
+        model.unpersist()
+        return out
 
     for stage in ["trend"] + ["joint"] * spec.iterations:
         for r, res in run(stage).items():
@@ -316,15 +325,17 @@ PREDICTION_SCHEMA = T.StructType(
 
 def predict(grid: DataFrame, models: FittedModels) -> DataFrame:
     """Predictions with the band for ``region, ds`` rows of fitted regions."""
-    spec, scale, coefs, sigma2 = models.spec, models.scale, models.coefs, models.sigma2
+    spec = models.spec
     z = NormalDist().inv_cdf(0.5 + spec.interval / 2)
     rate = spec.changepoints / spec.changepoint_range
     ship_package(grid.sparkSession)
+    model = grid.sparkSession.sparkContext.broadcast((models.scale, models.coefs, models.sigma2))
     feats = series_features(
-        grid.where(F.col("region").isin(list(scale))).select("region", F.col("ds").alias("ts"), F.lit(0.0).alias("y"))
+        grid.where(F.col("region").isin(list(models.scale))).select("region", F.col("ds").alias("ts"), F.lit(0.0).alias("y"))
     )
 
     def run(batches):
+        scale, coefs, sigma2 = model.value
         for pdf in batches:
             if pdf.empty:
                 continue
