@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from spotgrid.operators import quality
 from spotgrid.plans import enrich, jobs
-from spotgrid.sources.landing import DEFAULT_ROOT
 from spotgrid.sources.store import analytics_table, forecast_table, price_table
 
 log = logging.getLogger(__name__)
@@ -45,7 +44,7 @@ def daily_pipeline(
     regions: DataFrame,
     paths: DailyPaths,
     run_ts: dt.datetime,
-    root: str = DEFAULT_ROOT,
+    root: str | None = None,
 ) -> DataFrame:
     """Run the four steps in order; returns one summary row per step result."""
     store = price_table(spark, paths.prices)

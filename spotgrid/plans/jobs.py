@@ -18,7 +18,7 @@ from spotgrid.functions.market_time import market_month
 from spotgrid.functions.plan import materialize
 from spotgrid.operators import ingest as ing
 from spotgrid.sources import records as rec
-from spotgrid.sources.landing import DEFAULT_ROOT, as_landing, list_report_files, with_listing
+from spotgrid.sources.landing import as_landing, landing_root, list_report_files, with_listing
 from spotgrid.sources.store import MonthTable, price_table
 
 log = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ def plan_load(
     landing,
     stored: DataFrame,
     regions: DataFrame,
-    root: str = DEFAULT_ROOT,
+    root: str | None = None,
     start: dt.date | None = None,
     end: dt.date | None = None,
 ) -> LoadResult:
@@ -65,6 +65,7 @@ def plan_load(
     and the new rows are written to the checkpoint folder, which cuts
     lineage and keeps the rows stable while the table is appended to.
     """
+    root = landing_root(landing, root)
     zone = as_landing(landing, root)
     listing = list_report_files(zone.listing(), root)
     pending = materialize(ing.pending_day_folders(listing, stored, regions, start, end))
@@ -88,7 +89,7 @@ def load_reports(
     landing,
     store: MonthTable,
     regions: DataFrame,
-    root: str = DEFAULT_ROOT,
+    root: str | None = None,
     start: dt.date | None = None,
     end: dt.date | None = None,
     quarantine: str | None = None,
@@ -119,12 +120,13 @@ def stage_store(spark: SparkSession, path: str, rows: DataFrame) -> MonthTable:
     return store
 
 
-def replay_daily_loads(landing, store: MonthTable, regions: DataFrame, root: str = DEFAULT_ROOT) -> list[dict]:
+def replay_daily_loads(landing, store: MonthTable, regions: DataFrame, root: str | None = None) -> list[dict]:
     """Run the daily load once per landing date, oldest first.
 
     Run k sees folders dated on or before day k and the table left by the
     runs before it.  The loop is over runs, each a distributed job.
     """
+    root = landing_root(landing, root)
     zone = as_landing(landing, root)
     days = sorted(
         r.day for r in list_report_files(zone.listing(), root).select("day").distinct().collect()

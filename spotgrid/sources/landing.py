@@ -18,6 +18,16 @@ DEFAULT_ROOT = "/data/landing"
 
 REPORT_SUFFIX = r"(?i)\.(csv|zip)$"
 
+# Scheme and authority of a URI ("hdfs://nn:8020", "file://", "file:").
+URI_PREFIX = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
+def uri_path(location: str) -> str:
+    """The path part of a location: ``hdfs://nn/data/x`` gives ``/data/x``."""
+    import re
+
+    return re.sub(URI_PREFIX, "", location).rstrip("/") or "/"
+
 
 def read_landing(spark: SparkSession, root: str, folders: list[str] | None = None) -> DataFrame:
     """Read report files of a folder tree as a landing-zone DataFrame.
@@ -36,7 +46,7 @@ def read_landing(spark: SparkSession, root: str, folders: list[str] | None = Non
         .load(paths)
     )
     return files.select(
-        F.regexp_replace("path", r"^file:", "").alias("file_path"),
+        F.regexp_replace("path", URI_PREFIX, "").alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length"),
         F.col("content"),
@@ -73,6 +83,11 @@ class FolderLanding:
     spark: SparkSession
     root: str
 
+    @property
+    def path_root(self) -> str:
+        """The root as it appears at the start of every listed ``file_path``."""
+        return uri_path(self.root)
+
     def listing(self) -> DataFrame:
         return read_landing(self.spark, self.root).select("file_path", "modified_at", "length")
 
@@ -87,6 +102,13 @@ def as_landing(landing, root: str = DEFAULT_ROOT):
     return landing
 
 
+def landing_root(landing, root: str | None) -> str:
+    """The path root to list against: given, or the folder landing's own."""
+    if root is not None:
+        return root
+    return landing.path_root if isinstance(landing, FolderLanding) else DEFAULT_ROOT
+
+
 def folder_date(folder: Column) -> Column:
     """Date from the 8 characters after the last underscore of a folder name.
 

@@ -37,7 +37,7 @@ from spotgrid.functions.plan import broadcast_if_small, materialize
 from spotgrid.operators import ingest as ing
 from spotgrid.operators import quality, rolling
 from spotgrid.sources import records as rec
-from spotgrid.sources.landing import DEFAULT_ROOT, with_listing
+from spotgrid.sources.landing import DEFAULT_ROOT, URI_PREFIX, with_listing
 from spotgrid.sources.store import MonthTable, with_month_field
 
 log = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int =
         .load(f"{root.rstrip('/')}/*/*")
     )
     return files.select(
-        F.regexp_replace("path", r"^file:", "").alias("file_path"),
+        F.regexp_replace("path", URI_PREFIX, "").alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         "length",
         "content",

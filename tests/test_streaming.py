@@ -84,3 +84,18 @@ def test_binary_file_batch_and_stream_agree(spark):
     # 00:10 market time is priced 51 by the first file and 60 by the second
     first = batch_store.read().where(F.col("ts") == dt.datetime(2026, 5, 10, 14, 10)).collect()
     assert {float(r.price) for r in first} == {51.0}
+
+
+def test_command_line_load_and_validate(spark, capsys):
+    from spotgrid.__main__ import main
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_tree(root)
+    regions = session.scratch_path(spark, "regions")
+    _regions(spark).write.parquet(regions)
+    prices = session.scratch_path(spark, "cli-prices")
+    price_table(spark, prices).create(spark.createDataFrame([], catalog.SPOT_PRICES_SCHEMA))
+    main(["load", "--landing", f"file://{root}", "--prices", prices, "--regions", regions])
+    assert price_table(spark, prices).read().count() == 2 * (12 + 5)
+    main(["validate", "--prices", prices])
+    assert "total_rows" in capsys.readouterr().out
