@@ -99,3 +99,28 @@ def test_command_line_load_and_validate(spark, capsys):
     assert price_table(spark, prices).read().count() == 2 * (12 + 5)
     main(["validate", "--prices", prices])
     assert "total_rows" in capsys.readouterr().out
+
+
+def test_daily_chain_on_a_folder_tree(spark):
+    from spotgrid.plans import daily
+    from spotgrid.sources.store import analytics_table, forecast_table
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_tree(root)
+    work = session.scratch_path(spark, "daily")
+    paths = daily.DailyPaths(f"{work}/prices", f"{work}/analytics", f"{work}/forecasts")
+    price_table(spark, paths.prices).create(spark.createDataFrame([], catalog.SPOT_PRICES_SCHEMA))
+    run_ts = dt.datetime(2026, 5, 11, 6, 0, tzinfo=dt.timezone.utc)
+    summary = {(r.step, r.item): r for r in daily.daily_pipeline(
+        spark, FolderLanding(spark, root), _regions(spark), paths, run_ts).collect()}
+    assert summary[("ingest", "folders_read")].total == 34
+    assert summary[("validate", "total_rows")].n_rows == 34
+    assert summary[("validate", "missing_intervals")].status == "WARN"
+    assert analytics_table(spark, paths.analytics).read().count() == 34
+    forecasts = forecast_table(spark, paths.forecasts).read()
+    assert forecasts.count() == 2 * 2016
+    assert forecasts.where(F.col("yhat_lower") > F.col("yhat")).count() == 0
+    again = {(r.step, r.item): r for r in daily.daily_pipeline(
+        spark, FolderLanding(spark, root), _regions(spark), paths, run_ts).collect()}
+    assert again[("ingest", "folders_read")].total == 0
+    assert again[("validate", "total_rows")].n_rows == 34
