@@ -98,12 +98,10 @@ def _season_basis(day: np.ndarray, week: np.ndarray, spec: ModelSpec) -> np.ndar
     return np.column_stack(cols)
 
 
-def _scaled(pdf: pd.DataFrame, scale: dict):
-    t0 = pdf["region"].map(lambda r: scale[r][0]).to_numpy(dtype=float)
-    span = pdf["region"].map(lambda r: scale[r][1]).to_numpy(dtype=float)
-    ys = pdf["region"].map(lambda r: scale[r][2]).to_numpy(dtype=float)
-    tt = (pdf["t"].to_numpy(dtype=float) - t0) / span
-    return tt, ys
+def _scaled(g: pd.DataFrame, region_scale: tuple[float, float, float]):
+    """Scaled time of one region's rows, and the region's y scale."""
+    t0, span, ys = region_scale
+    return (g["t"].to_numpy(dtype=float) - t0) / span, ys
 
 
 PARTIAL_SCHEMA = T.StructType(
@@ -142,7 +140,7 @@ def _partials(stage: str, model, spec: ModelSpec):
                 continue
             pdf = pdf[pdf["region"].isin(scale.keys())]
             for region, g in pdf.groupby("region", sort=False):
-                tt, ys = _scaled(g, scale)
+                tt, ys = _scaled(g, scale[region])
                 y = g["y"].to_numpy(dtype=float) / ys
                 trend = _trend_basis(tt, spec)
                 season = _season_basis(g["day_phase"].to_numpy(float), g["week_phase"].to_numpy(float), spec)
@@ -341,7 +339,7 @@ def predict(grid: DataFrame, models: FittedModels) -> DataFrame:
                 continue
             out = []
             for region, g in pdf.groupby("region", sort=False):
-                tt, ys = _scaled(g, scale)
+                tt, ys = _scaled(g, scale[region])
                 a, b = coefs[region]
                 trend = _trend_basis(tt, spec) @ a
                 s = _season_basis(g["day_phase"].to_numpy(float), g["week_phase"].to_numpy(float), spec) @ b

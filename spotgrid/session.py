@@ -7,8 +7,10 @@ executor never takes written data with it.
 
 from __future__ import annotations
 
+import pathlib
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -77,9 +79,6 @@ def ship_package(spark: SparkSession) -> None:
     on the driver and added with ``addPyFile``, which serves it to every
     executor, as ``spark-submit --py-files`` would.
     """
-    import pathlib
-    import zipfile
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return

@@ -10,6 +10,7 @@ folders, checksum and text files, undated folders) is not a report.
 from __future__ import annotations
 
 import dataclasses
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,6 @@ URI_PREFIX = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 def uri_path(location: str) -> str:
     """The path part of a location: ``hdfs://nn/data/x`` gives ``/data/x``."""
-    import re
-
     return re.sub(URI_PREFIX, "", location).rstrip("/") or "/"
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spotgrid.functions.market_time import market_date, parse_market_time
 from spotgrid.functions.numeric import parse_decimal
-from spotgrid.sources.decode import decode_files
+from spotgrid.sources.decode import decode_files, decode_report_lines
 from spotgrid.sources.landing import DEFAULT_ROOT, list_report_files, path_order, with_listing
 
 PRICE_TABLE = "REGIONSOLUTION"
@@ -249,8 +249,6 @@ def price_revisions(landing: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
 
 def report_record_counts(landing: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """Records per file, record type and table name, as written."""
-    from spotgrid.sources.decode import decode_report_lines
-
     lines = decode_report_lines(listed_files(landing, root))
     return lines.groupBy(
         "file_path",
