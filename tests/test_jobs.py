@@ -160,3 +160,28 @@ def test_price_too_large_for_enriched_table_fails(spark):
     prices = spark.createDataFrame(rows, catalog.SPOT_PRICES_SCHEMA)
     with pytest.raises(Exception, match="does not fit|cannot be represented"):
         enrich.enriched_rows(prices).collect()
+
+
+def test_constraint_rules_one_by_one(spark):
+    base = "/data/landing/PUBLIC_P5MIN_20260511/"
+    t = "2026/05/11 00:05:00"
+    lines = [
+        HEADER,
+        _record(t, "R1", ""),  # 2: price empty
+        _record(t, "R1", "abc"),  # 3: price not a number
+        _record(t, "R1", "5", demand=""),  # 4: demand empty
+        _record(t, "", "5"),  # 5: region empty
+        _record(t, "R1234567890", "5"),  # 6: region of 11 characters
+        _record(t, "R1", "99999999.995"),  # 7: rounds to 9 integer digits
+        _record(t, "R1", "99999999.99"),  # 8: fits
+        _record(t, "R1", "5", demand="1000000000"),  # 9: demand of 10 integer digits
+        _record(t, "R1", "5", avail=""),  # 10: NULL available_gen is fine
+        'D,P5MIN,REGIONSOLUTION,1,1,"2026/05/11 00:05:00",R1234567890,,,',  # 11: intervention, unchecked
+    ]
+    files = _landing(spark, {base + "a.csv": _csv(*lines)})
+    result = jobs.plan_load(files, _empty_prices(spark), _regions(spark))
+    got = sorted((r.line_no, r.rule) for r in result.violations.collect())
+    assert got == [
+        (2, "price_null"), (3, "price_null"), (4, "demand_null"), (5, "region_null"),
+        (6, "region_too_long"), (7, "price_overflow"), (9, "demand_overflow"),
+    ]
