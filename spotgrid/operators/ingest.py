@@ -55,10 +55,14 @@ def _overflow_or_null(text: Column, scale: int, int_digits: int) -> tuple[Column
     return is_null, F.coalesce(is_overflow, F.lit(False))
 
 
-def constraint_violations(typed: DataFrame) -> DataFrame:
+def constraint_violations(
+    typed: DataFrame, time_range: tuple[dt.datetime, dt.datetime] | None = None
+) -> DataFrame:
     """One row per record and broken rule of the fact table.
 
     ``typed`` are records of error-free files with their raw measure text.
+    With ``time_range`` (instants, start inclusive, end exclusive) a record
+    outside it also breaks ``ts_out_of_range``; by default any time loads.
     """
     price_null, price_over = _overflow_or_null(F.col("price_text"), 2, PRICE_INT_DIGITS)
     demand_null, demand_over = _overflow_or_null(F.col("demand_text"), 3, DEMAND_INT_DIGITS)
@@ -72,6 +76,10 @@ def constraint_violations(typed: DataFrame) -> DataFrame:
         ("price_overflow", price_over),
         ("demand_overflow", demand_over),
     ]
+    if time_range is not None:
+        lo, hi = time_range
+        outside = (F.col("ts") < F.lit(lo)) | (F.col("ts") >= F.lit(hi))
+        rules.append(("ts_out_of_range", F.coalesce(outside, F.lit(False))))
     broken = F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda r: r.isNotNull()
     )

@@ -12,6 +12,7 @@ from spotgrid import catalog, session
 from spotgrid.operators import ingest
 from spotgrid.plans import enrich, jobs
 from spotgrid.sources import landing
+from spotgrid.sources import records as rec
 from spotgrid.sources.store import analytics_table, forecast_table, price_table
 
 # Report files and prices in these tests are made up for the test.
@@ -185,3 +186,14 @@ def test_constraint_rules_one_by_one(spark):
         (2, "price_null"), (3, "price_null"), (4, "demand_null"), (5, "region_null"),
         (6, "region_too_long"), (7, "price_overflow"), (9, "demand_overflow"),
     ]
+
+
+def test_optional_time_range_rule(spark):
+    base = "/data/landing/PUBLIC_P5MIN_20260511/"
+    files = _landing(spark, {base + "a.csv": _csv(
+        HEADER, _record("2026/05/11 00:05:00", "R1", "1"), _record("2027/01/01 10:00:00", "R1", "1"))})
+    assert jobs.plan_load(files, _empty_prices(spark), _regions(spark)).violations.count() == 0
+    parsed = rec.parse_price_records(files)
+    window = (dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc))
+    got = [(r.line_no, r.rule) for r in ingest.constraint_violations(rec.typed_records(parsed), window).collect()]
+    assert got == [(3, "ts_out_of_range")]
