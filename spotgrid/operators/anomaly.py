@@ -6,14 +6,13 @@ population deviation over all valid rows.  Each of the trees is grown on
 derives from the seed, the tree and the row key or node, so the forest does
 not depend on partitioning.
 
-Plan.  Rows enter a tree's sample by the rank of a keyed hash.  To avoid
-ranking every row once per tree, a hash-selected pool of about
-``pool_factor * psi`` rows is taken first (uniform, like the full table);
-each tree then takes its ``psi`` lowest-hash rows of the pool.  Trees are
+Plan.  Every valid row can enter every tree: a tree takes the ``psi`` rows with
+the lowest hash of row and tree.  Only hashes in the lowest ``4 * psi / n``
+share are ranked, which leaves each tree about ``4 * psi`` rows.  Trees are
 grown in ``applyInPandas``, one small group per tree.  The node table has at
 most ``trees * (2 ** (depth + 1) - 1)`` rows (51,100 by default), a bound
 fixed by the parameters, so it is shipped to the scoring tasks, which
-traverse all trees with vectorised NumPy in ``mapInPandas``.  The 5% cut is
+traverse all trees with vectorised NumPy and see the two features alone.  The 5% cut is
 an exact percentile found by bracketing (``exact_quantile``).
 """
 
@@ -42,7 +41,6 @@ class ForestParams:
     max_samples: int = 256
     contamination: float = 0.05
     seed: int = 42
-    pool_factor: int = 16
 
 
 def valid_rows(rows: DataFrame) -> DataFrame:
@@ -156,18 +154,11 @@ def fit_forest(rows: DataFrame, params: ForestParams = ForestParams()) -> tuple[
     # draws hash the stored values, never the scaled doubles, whose last
     # bits depend on the order in which partial sums meet
     key = [F.col("ts"), F.col("region"), F.col("price"), F.col("demand")]
-    pool_size = params.pool_factor * psi
-    pool_hash = F.xxhash64(F.lit(params.seed), F.lit("pool"), *key)
-    # a uniform pool: rows whose hash falls in the lowest pool_size / n share
-    unit = (F.abs(pool_hash % F.lit(1 << 52)) / F.lit(float(1 << 52)))
-    pool = valid.where(unit < F.lit(min(1.0, 2.0 * pool_size / n))) if n > pool_size else valid
-    # the pool is at most pool_factor * psi rows; spreading it first lets
-    # every core expand and rank its share of the tree samples
-    pool = pool.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    per_tree = pool.select(*key, "price_z", "demand_z", F.explode(F.sequence(F.lit(0), F.lit(params.trees - 1))).alias("tree"))
-    ranked = per_tree.withColumn(
-        "_h", F.xxhash64(F.lit(params.seed), F.col("tree"), *key)
-    ).withColumn("_r", F.row_number().over(Window.partitionBy("tree").orderBy("_h", "ts", "region")))
+    per_tree = valid.select(*key, "price_z", "demand_z", F.explode(F.sequence(F.lit(0), F.lit(params.trees - 1))).alias("tree"))
+    hashed = per_tree.withColumn("_h", F.xxhash64(F.lit(params.seed), F.col("tree"), *key))
+    unit = F.pmod(F.col("_h"), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    drawn = hashed.where(unit < F.lit(min(1.0, 4.0 * psi / n)))
+    ranked = drawn.withColumn("_r", F.row_number().over(Window.partitionBy("tree").orderBy(unit, "ts", "region")))
     sample = ranked.where(F.col("_r") <= psi).select("tree", "_r", "price_z", "demand_z")
     seed = params.seed
     ship_package(rows.sparkSession)
@@ -225,7 +216,6 @@ def mean_path_length(x: np.ndarray, forest) -> np.ndarray:
 
 def score_rows(rows: DataFrame, nodes: DataFrame, psi: int) -> DataFrame:
     """Add ``_raw`` = -2^(-E[h] / c(psi)); NULL for rows with a NULL feature."""
-    out_schema = T.StructType([*rows.schema.fields, T.StructField("_raw", T.DoubleType())])
     if psi == 0:
         return rows.withColumn("_raw", F.lit(None).cast("double"))
     # the forest's size is fixed by its parameters; a broadcast variable
@@ -234,18 +224,13 @@ def score_rows(rows: DataFrame, nodes: DataFrame, psi: int) -> DataFrame:
     ship_package(rows.sparkSession)
     norm = float(average_path([psi])[0]) or 1.0
 
-    def score(batches):
-        arrays = forest.value
-        for pdf in batches:
-            x = pdf[["price_z", "demand_z"]].to_numpy(dtype=float)
-            ok = ~np.isnan(x).any(axis=1)
-            raw = np.full(len(pdf), np.nan)
-            if ok.any():
-                raw[ok] = -np.power(2.0, -mean_path_length(x[ok], arrays) / norm)
-            pdf["_raw"] = raw
-            yield pdf
-
-    return rows.mapInPandas(score, out_schema)
+    @F.pandas_udf(T.DoubleType())
+    def raw(price: pd.Series, demand: pd.Series) -> pd.Series:
+        x = np.column_stack([price.to_numpy(dtype=float), demand.to_numpy(dtype=float)])
+        return pd.Series(-np.power(2.0, -mean_path_length(x, forest.value) / norm))
+
+    valid = F.col("price_z").isNotNull() & F.col("demand_z").isNotNull()
+    return rows.withColumn("_raw", F.when(valid, raw("price_z", "demand_z")))
 
 
 def with_anomaly_scores(

@@ -48,7 +48,7 @@ def run_analytics(prices: DataFrame, table: MonthTable) -> DataFrame:
         log.warning("fact table is empty; enriched table left unchanged")
         return rows
     merged = table.upsert(rows)
-    rate = anomaly.anomaly_rate(merged).first()
+    rate = anomaly.anomaly_rate(rows).first()  # stored rows that were not recomputed do not count
     log.info("anomalies: %s of %s valid rows (%s%%)", rate.n_flagged, rate.n_valid, rate.pct_flagged)
     return merged
 
