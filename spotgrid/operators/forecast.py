@@ -40,6 +40,7 @@ from spotgrid.session import ship_package
 
 STEP = dt.timedelta(minutes=5)
 HORIZON_STEPS = 2016
+HORIZON_SECONDS = HORIZON_STEPS * STEP.total_seconds()
 HOLDOUT = dt.timedelta(days=7)
 MIN_BACKTEST_ROWS = 2 * 7 * 288
 
@@ -313,7 +314,7 @@ def future_grid(last: DataFrame, steps: int = HORIZON_STEPS, step: dt.timedelta
 PREDICTION_SCHEMA = T.StructType(
     [
         T.StructField("region", T.StringType()),
-        T.StructField("ds", T.TimestampType()),
+        T.StructField("ds_us", T.LongType()),
         T.StructField("yhat", T.DoubleType()),
         T.StructField("yhat_lower", T.DoubleType()),
         T.StructField("yhat_upper", T.DoubleType()),
@@ -330,7 +331,7 @@ def predict(grid: DataFrame, models: FittedModels) -> DataFrame:
     model = grid.sparkSession.sparkContext.broadcast((models.scale, models.coefs, models.sigma2))
     feats = series_features(
         grid.where(F.col("region").isin(list(models.scale))).select("region", F.col("ds").alias("ts"), F.lit(0.0).alias("y"))
-    )
+    ).withColumn("ds_us", F.unix_micros("ts")).drop("ts")  # instants pass Python as numbers, whatever the session zone
 
     def run(batches):
         scale, coefs, sigma2 = model.value
@@ -340,6 +341,9 @@ def predict(grid: DataFrame, models: FittedModels) -> DataFrame:
             out = []
             for region, g in pdf.groupby("region", sort=False):
                 tt, ys = _scaled(g, scale[region])
+                # a history shorter than the horizon says little about the slope: the trend flattens, the more the shorter
+                known = min(1.0, scale[region][1] / HORIZON_SECONDS)
+                tt = np.where(tt > 1.0, 1.0 + (tt - 1.0) * known**2, tt)
                 a, b = coefs[region]
                 trend = _trend_basis(tt, spec) @ a
                 s = _season_basis(g["day_phase"].to_numpy(float), g["week_phase"].to_numpy(float), spec) @ b
@@ -349,13 +353,15 @@ def predict(grid: DataFrame, models: FittedModels) -> DataFrame:
                 trend_var = rate * delta_var * horizon**3 / 3.0
                 half = z * np.sqrt(sigma2[region] + (1.0 + s) ** 2 * trend_var)
                 out.append(pd.DataFrame({
-                    "region": region, "ds": g["ts"].to_numpy(),
+                    "region": region, "ds_us": g["ds_us"].to_numpy(),
                     "yhat": yhat * ys, "yhat_lower": (yhat - half) * ys, "yhat_upper": (yhat + half) * ys,
                 }))
             if out:
                 yield pd.concat(out, ignore_index=True)
 
-    return feats.mapInPandas(run, PREDICTION_SCHEMA)
+    return feats.mapInPandas(run, PREDICTION_SCHEMA).select(
+        "region", F.timestamp_micros("ds_us").alias("ds"), "yhat", "yhat_lower", "yhat_upper"
+    )
 
 
 def last_instants(series: DataFrame, min_rows: int = 2) -> DataFrame:

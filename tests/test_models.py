@@ -145,3 +145,45 @@ def test_backtest_guard_and_gaps(spark):
     gappy = _seasonal_series(spark, days=15, drop=set(range(3500, 3510)))
     (row,) = forecast.holdout_backtest(gappy.orderBy("ts").limit(4090)).collect()
     assert row.n_holdout == 2006 and row.n_matched == 1996
+
+
+def test_short_region_forecasts_beside_a_long_one(spark):
+    t = dt.datetime(2026, 5, 1)
+    rows = [("short", t, 50.0), ("short", t + dt.timedelta(minutes=5), 1500.0)]
+    rows += [("long", t + dt.timedelta(minutes=5 * i), 50.0 + i % 288) for i in range(3000)]
+    out = forecast.seasonal_forecast(spark.createDataFrame(rows, "region string, ts timestamp, y double"))
+    counts = {r["region"]: r["count"] for r in out.groupBy("region").count().collect()}
+    assert counts == {"short": 2016, "long": 2016}
+
+
+def test_instants_survive_a_session_zone_with_clock_changes(spark):
+    # 1 November 2026, when clocks in New York go back
+    rows = [(1793505600 + 300 * i, "A", Decimal(i % 7), Decimal(i)) for i in range(60)]
+    prices = spark.createDataFrame(rows, "s long, region string, price decimal(10,2), demand decimal(12,3)")
+    prices = prices.select(F.timestamp_seconds("s").alias("ts"), "region", "price", "demand")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        scored = anomaly.price_anomalies(prices).select(F.unix_seconds("ts")).distinct().count()
+        series = prices.select("region", "ts", F.col("price").cast("double").alias("y"))
+        ahead = forecast.seasonal_forecast(series).select(F.unix_seconds("ds")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (scored, ahead) == (60, 2016)
+
+
+def test_trees_draw_from_the_whole_table(spark):
+    rows = spark.range(200_000).select(
+        F.timestamp_seconds(F.col("id") * 300).alias("ts"), F.lit("A").alias("region"),
+        (F.col("id") % 1000).cast("decimal(10,2)").alias("price"), F.col("id").cast("decimal(12,3)").alias("demand"),
+    )
+    scaled = anomaly.with_standardized(rows, anomaly.feature_scaling(rows))
+    nodes, psi = anomaly.fit_forest(scaled, anomaly.ForestParams(trees=20))
+    assert psi == 256
+    # trees that shared one small pool would repeat each other's split points
+    splits = nodes.where("feature >= 0").select("threshold")
+    assert splits.distinct().count() > 0.99 * splits.count()
+
+
+def test_anomaly_rate_counts_valid_rows(spark):
+    scored = spark.createDataFrame([(True,), (False,), (False,), (False,), (None,)], "is_anomaly boolean")
+    assert tuple(anomaly.anomaly_rate(scored).first()) == (4, 1, 25.0)
