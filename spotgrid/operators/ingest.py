@@ -45,10 +45,15 @@ def pending_day_folders(
     return folders.join(loaded, "day", "left_anti").select("folder", "day", "n_files")
 
 
+# Decimal text with an optional sign and exponent.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _overflow_or_null(text: Column, scale: int, int_digits: int) -> tuple[Column, Column]:
     """(is_null, is_overflow) of decimal text against a column's digits."""
     wide = text.try_cast(f"decimal(38,{scale})")
-    as_double = text.try_cast("double")
+    # the cast alone would take suffixes such as the d of "1d" for numbers
+    as_double = F.when(text.rlike(NUMBER), text.try_cast("double"))
     numeric_but_huge = wide.isNull() & as_double.isNotNull() & ~F.isnan(as_double) & (F.abs(as_double) < F.lit(float("inf")))
     is_null = wide.isNull() & ~numeric_but_huge
     is_overflow = numeric_but_huge | (F.abs(wide) >= F.lit(10**int_digits))

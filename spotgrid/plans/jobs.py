@@ -9,6 +9,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,15 +97,18 @@ def load_reports(
 ) -> LoadResult:
     """Run one incremental load and append the new keys to ``store``.
 
-    Fails with ``ConstraintViolation`` before any write if a record of a
-    pending folder breaks a rule.  Rejected files, with their reason, are
+    Fails with ``ConstraintViolation`` before any write to the table if a
+    record of a pending folder breaks a rule; all such records are listed in a
+    folder next to the table.  Rejected files, with their reason, are
     appended to the ``quarantine`` folder when one is given (default: next
     to the table).  A second run on the result inserts nothing.
     """
     result = plan_load(landing, store.read(), regions, root, start, end)
     if not result.violations.isEmpty():
+        listed = f"{store.path}_violations/{uuid4().hex}"
+        result.violations.write.parquet(listed)
         sample = [tuple(r) for r in result.violations.limit(5).collect()]
-        raise ConstraintViolation(f"records break table constraints, e.g. {sample}")
+        raise ConstraintViolation(f"records break table constraints, e.g. {sample}; all of them are in {listed}")
     quarantine = quarantine or f"{store.path}_quarantine"
     result.rejected.withColumn("checked_at", F.current_timestamp()).write.mode("append").parquet(quarantine)
     store.append(result.inserted.drop("file_path", "month"))

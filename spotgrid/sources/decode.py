@@ -73,10 +73,9 @@ def split_records(text: str, tables: frozenset[str] | None = None):
         numbered = [(i, ln) for i, ln in enumerate(lines, 1) if name in ln]
     else:
         numbered = [(i, ln) for i, ln in enumerate(lines, 1) if any(t in ln for t in tables)]
-    if not numbered:
-        return
-    parsed = csv.reader([ln for _, ln in numbered])
-    for (line_no, _), fields in zip(numbered, parsed):
+    for line_no, line in numbered:
+        # a reader of its own keeps an open quote from running into later lines
+        fields = next(csv.reader((line,)))
         if tables is not None and (len(fields) < 3 or fields[2] not in tables):
             continue
         yield line_no, fields

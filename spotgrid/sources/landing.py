@@ -15,6 +15,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spotgrid.catalog import REPORT_FILES_SCHEMA
+
 DEFAULT_ROOT = "/data/landing"
 
 REPORT_SUFFIX = r"(?i)\.(csv|zip)$"
@@ -38,7 +40,7 @@ def read_landing(spark: SparkSession, root: str, folders: list[str] | None = Non
     base = root.rstrip("/")
     paths = [f"{base}/{f}/*" for f in folders] if folders is not None else [f"{base}/*/*"]
     if not paths:
-        paths = [f"{base}/__none__/*"]
+        return spark.createDataFrame([], REPORT_FILES_SCHEMA)
     files = (
         spark.read.format("binaryFile")
         .option("ignoreMissingFiles", "true")
