@@ -30,6 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--end", type=dt.date.fromisoformat, help="last folder date, inclusive")
     val = sub.add_parser("validate", help="quality report of the fact table")
     val.add_argument("--prices", required=True)
+    val.add_argument("--findings", help="new folder for every finding of the checks")
     run = sub.add_parser("daily", help="load, validate, enrich and forecast")
     run.add_argument("--landing", required=True)
     run.add_argument("--prices", required=True)
@@ -45,9 +46,12 @@ def main(argv: list[str] | None = None) -> None:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
     spark = session.configure(SparkSession.builder.appName(f"spotgrid-{args.command}").getOrCreate())
     if args.command == "validate":
-        report = quality.validation_report(price_table(spark, args.prices).read())
+        prices = price_table(spark, args.prices).read()
+        if args.findings:
+            quality.write_findings(prices, args.findings)
+        report = quality.validation_report(prices)
         report.summary.show(truncate=False)
-        report.top_spikes.show(truncate=False)
+        report.top_spikes.show(quality.TOP_SPIKES, truncate=False)
         return
     regions = spark.read.schema(catalog.MARKET_REGIONS_SCHEMA).parquet(args.regions)
     landing = FolderLanding(spark, args.landing)

@@ -66,11 +66,14 @@ ANALYTICS_SCHEMA = T.StructType(
     ]
 )
 
+FORECAST_RUNS_SCHEMA = T.StructType([FORECAST_SCHEMA[c] for c in ("run_ts", "region", "ds", "yhat", "yhat_lower", "yhat_upper")])
+
 SCHEMAS = {
     "settled_prices": SPOT_PRICES_SCHEMA,
     "market_regions": MARKET_REGIONS_SCHEMA,
     "report_files": REPORT_FILES_SCHEMA,
     "forecast_history": FORECAST_SCHEMA,
+    "forecast_runs": FORECAST_RUNS_SCHEMA,
 }
 
 
@@ -97,3 +100,7 @@ def report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "forecast_history")
+
+
+def forecast_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "forecast_runs")

@@ -16,6 +16,10 @@ from spotgrid.operators.quality import INTERVALS_PER_DAY, price_spikes
 STEP = dt.timedelta(minutes=5)
 
 
+# $/MWh levels of the duration curve.
+PRICE_LEVELS = (0, 50, 100, 200, 300, 500, 1000, 5000, 10000)
+
+
 def gap_runs(prices: DataFrame, step: dt.timedelta = STEP) -> DataFrame:
     """Maximal runs of missing grid instants inside each region's series.
 
@@ -270,6 +274,23 @@ def reserve_margin_daily(prices: DataFrame, low: float = 0.10) -> DataFrame:
     )
 
 
+def price_duration_curve(prices: DataFrame, levels: tuple[int, ...] = PRICE_LEVELS) -> DataFrame:
+    """Per region and market month, the share of intervals priced at or above each level.
+
+    One row per level, also where no price reaches it.
+    """
+    months = prices.groupBy("region", market_month("ts").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.array(*[
+            F.struct(F.lit(x).cast("decimal(10,2)").alias("price_level"), F.count_if(F.col("price") >= x).alias("n_reached"))
+            for x in levels
+        ]).alias("levels"),
+    )
+    return months.select("region", "month", "n_rows", F.inline("levels")).select(
+        "region", "month", "price_level", "n_rows", "n_reached", (F.col("n_reached") / F.col("n_rows")).alias("share")
+    )
+
+
 def demand_price_correlation(prices: DataFrame) -> DataFrame:
     """Pearson correlation of price with demand per region and market month.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,10 @@ def daily_pipeline(
     prices = store.read().drop("month")
     validation = quality.validation_report(prices)
     report = validation.summary
-    for r in validation.top_spikes.limit(5).collect():
+    findings = f"{paths.prices}_findings/{run_ts:%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    quality.write_findings(prices, findings)
+    log.info("findings of the quality checks: %s", findings)
+    for r in validation.top_spikes.collect():
         log.info("spike %s %s z=%s", r.region, r.ts, r.z_score)
     enriched = enrich.run_analytics(prices, analytics_table(spark, paths.analytics))
     forecasts = enrich.run_forecast(prices, forecast_table(spark, paths.forecasts), run_ts)

@@ -66,6 +66,18 @@ def validate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validation_summary(catalog.settled_prices(spark, data_dir))
 
 
+def validation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validation_findings(catalog.settled_prices(spark, data_dir))
+
+
+def price_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.price_duration_curve(catalog.settled_prices(spark, data_dir))
+
+
+def forecast_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_eval.forecast_run_comparison(catalog.forecast_runs(spark, data_dir))
+
+
 # ---------------------------------------------------------------- features
 
 def rolling_7d_mean(spark: SparkSession, data_dir: str) -> DataFrame:
