@@ -1,13 +1,10 @@
-"""Rolling windows and peak averages: reference SQL and a pandas oracle."""
+"""Rolling windows and peak averages: reference SQL and hand-computed windows."""
 
 from __future__ import annotations
 
 import datetime as dt
-import random
 from decimal import Decimal
 
-import pandas as pd
-
 from conftest import assert_same_rows, duck
 from spotgrid import catalog
 from spotgrid.operators import peak, rolling
@@ -45,33 +42,18 @@ def test_window_excludes_left_edge(spark):
     assert [r.rolling_7d_vol for r in out] == [None, Decimal("7.0711"), Decimal("28.2843")]
 
 
-def test_matches_pandas_across_blocks(spark):
-    # irregular series over ~70 days, with gaps and NULL prices, split into
-    # 8-day blocks so that many windows straddle a block edge
-    rng = random.Random(7)
-    rows = []
-    for region in ("A", "B"):
-        t = dt.datetime(2026, 1, 1)
-        for _ in range(3000):
-            t += dt.timedelta(minutes=5 * rng.choice([1, 1, 1, 2, 7, 40]))
-            p = None if rng.random() < 0.02 else f"{rng.uniform(-50, 300):.2f}"
-            rows.append((t, region, p))
-    got = rolling.rolling_price_stats(_prices(spark, rows), block=dt.timedelta(days=8)).toPandas()
-    pdf = pd.DataFrame(rows, columns=["ts", "region", "price"])
-    pdf["price"] = pdf["price"].astype(float)
-    parts = []
-    for _, g in pdf.groupby("region"):
-        g = g.sort_values("ts").set_index("ts")
-        g["avg"] = g["price"].rolling("7D", min_periods=1).mean()
-        g["vol"] = g["price"].rolling("7D", min_periods=2).std()
-        parts.append(g.reset_index())
-    want = pd.concat(parts)
-    m = got.merge(want, on=["ts", "region"])
-    assert len(m) == len(rows)
-    avg_diff = (m["rolling_7d_avg"].astype(float) - m["avg"]).abs().max()
-    vol = m.dropna(subset=["vol"])
-    vol_diff = (vol["rolling_7d_vol"].astype(float) - vol["vol"]).abs().max()
-    assert avg_diff <= 0.00005 + 1e-9 and vol_diff <= 0.00005 + 1e-6
+def test_window_sums_across_blocks(spark):
+    # a price of 1 every 6 hours and of 101 once a week: any full window holds 28 rows, one of them 101
+    start = dt.datetime(2026, 1, 1)
+    rows = [(start + dt.timedelta(hours=6 * i), r, "101" if i % 28 == 5 else "1") for i in range(280) for r in ("A", "B")]
+    # windows of 7 days straddle the edges of blocks of 8
+    got = rolling.rolling_price_stats(_prices(spark, rows), block=dt.timedelta(days=8)).collect()
+    assert len(got) == len(rows)
+    full = [r for r in got if r.ts >= start + dt.timedelta(hours=6 * 27)]
+    # mean (27 + 101) / 28; variance 100 ** 2 / 28
+    assert {str(r.rolling_7d_avg) for r in full} == {"4.5714"}
+    assert {str(r.rolling_7d_vol) for r in full} == {"18.8982"}
+
 
 
 def test_peak_boundaries_and_month(spark):

@@ -197,3 +197,10 @@ def test_optional_time_range_rule(spark):
     window = (dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc))
     got = [(r.line_no, r.rule) for r in ingest.constraint_violations(rec.typed_records(parsed), window).collect()]
     assert got == [(3, "ts_out_of_range")]
+
+
+def test_price_with_a_letter_is_not_a_number(spark):
+    base = "/data/landing/PUBLIC_P5MIN_20260511/"
+    files = _landing(spark, {base + "a.csv": _csv(HEADER, _record("2026/05/11 00:05:00", "R1", "1d"))})
+    result = jobs.plan_load(files, _empty_prices(spark), _regions(spark))
+    assert [r.rule for r in result.violations.collect()] == ["price_null"]

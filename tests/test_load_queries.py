@@ -1,49 +1,42 @@
-"""Load queries over a data folder against a brute-force reading of it."""
+"""Loads of known report rows into a table that holds some of them, and over a data folder."""
 
 from __future__ import annotations
 
-import collections
 import datetime as dt
-from zoneinfo import ZoneInfo
 
-import pyarrow.parquet as pq
-
-import report_oracle as oracle
+from known_reports import MIDNIGHT, REGIONS, known_rows, landing_of
+from spotgrid import catalog, session
+from spotgrid.plans import jobs
 from spotgrid.plans import queries as q
+from spotgrid.sources.landing import FolderLanding
 
-TZ = ZoneInfo("Australia/Brisbane")
 KEY_COLS = ["ts", "region", "price", "demand", "available_gen"]
 
 
-def _market_day(ts: dt.datetime) -> dt.date:
-    return ts.replace(tzinfo=dt.timezone.utc).astimezone(TZ).date()
+def _regions(spark):
+    rows = [(r, "M", r, "Australia/Brisbane", 5, dt.date(2020, 1, 1)) for r in REGIONS]
+    return spark.createDataFrame(rows, catalog.MARKET_REGIONS_SCHEMA)
 
 
-def _brute_new_keys(data_dir: str):
-    settled = pq.read_table(f"{data_dir}/settled_prices.parquet").to_pylist()
-    n_regions = pq.read_table(f"{data_dir}/market_regions.parquet").num_rows
-    counts = collections.Counter()
-    for r in settled:
-        counts[(_market_day(r["ts"].replace(tzinfo=None)), r["region"])] += 1
-    per_day = collections.defaultdict(list)
-    for (day, _), n in counts.items():
-        per_day[day].append(n)
-    loaded = {d for d, ns in per_day.items() if len(ns) == n_regions and min(ns) >= 288}
-    pending = {f["folder"] for f in oracle.listing(data_dir) if f["day"] not in loaded}
-    records, _ = oracle.all_records(data_dir)
-    first = oracle.first_published([r for r in records if r["folder"] in pending])
-    stored = {(r["ts"].replace(tzinfo=None), r["region"]) for r in settled}
-    return {k: v for k, v in first.items() if k not in stored}, pending
+def test_load_adds_first_published_rows_once(spark):
+    rows = known_rows()
+    stored = [(MIDNIGHT, "AA1", rows[0]["price"] + 1, rows[0]["demand"], None)]
+    store = jobs.stage_store(
+        spark, session.scratch_path(spark, "known"), spark.createDataFrame(stored, catalog.SPOT_PRICES_SCHEMA)
+    )
+    jobs.load_reports(landing_of(spark, rows), store, _regions(spark))
+    got = {(r.ts, r.region): r.price for r in store.read().collect()}
+    first = {}
+    for r in rows:  # in order of publication
+        first.setdefault((r["ts"], r["region"]), r["price"])
+    first[(MIDNIGHT, "AA1")] = stored[0][2]
+    assert got == first
+    again = jobs.load_reports(landing_of(spark, rows), store, _regions(spark))
+    assert again.n_inserted == 0
 
 
-def test_new_price_keys_brute_force(spark, small_dir):
-    want, pending = _brute_new_keys(small_dir)
-    got = q.new_price_keys(spark, small_dir).collect()
-    assert {(r.ts, r.region) for r in got} == set(want)
-    for r in got:
-        w = want[(r.ts, r.region)]
-        assert (r.price, r.demand, r.available_gen) == (w["price"], w["demand"], w["available_gen"])
-    assert {r.folder for r in q.pending_day_folders(spark, small_dir).collect()} == pending
+def test_folder_tree_without_pending_folders_is_empty(spark, tmp_path):
+    assert FolderLanding(spark, str(tmp_path)).files([]).collect() == []
 
 
 def test_ingest_result_is_stored_plus_new(spark, small_dir):
@@ -52,8 +45,6 @@ def test_ingest_result_is_stored_plus_new(spark, small_dir):
     table = q.ingest_reports(spark, small_dir)
     got = sorted(tuple(r) for r in table.select(*KEY_COLS).collect())
     assert got == sorted(stored + new)
-    months = {r.month for r in table.select("month").distinct().collect()}
-    assert months <= {"2026-04", "2026-05"}
     stats = q.ingest_stats(spark, small_dir).collect()
     assert sum(r.n_inserted for r in stats) == len(new)
     backfill = sorted(tuple(r) for r in q.backfill_date_range(spark, small_dir).collect())

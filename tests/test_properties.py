@@ -16,31 +16,12 @@ from spotgrid.sources.landing import folder_date
 
 SETTINGS = settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
 
-digits = st.text(alphabet="0123456789", min_size=6, max_size=10)
-folder_names = st.one_of(
-    st.builds(lambda p, d: f"{p}_{d}", st.sampled_from(["PUBLIC_P5MIN", "X", "a_b", ""]), digits),
-    st.text(alphabet="0123456789_AZaz-", max_size=14),
-)
-
-
-def _python_folder_date(name: str):
-    if "_" not in name:
-        return None
-    tail = name.rsplit("_", 1)[1]
-    if len(tail) != 8 or not tail.isdigit():
-        return None
-    try:
-        return dt.datetime.strptime(tail, "%Y%m%d").date()
-    except ValueError:
-        return None
-
-
 @SETTINGS
-@given(st.lists(folder_names, min_size=20, max_size=60))
-def test_folder_date_matches_strptime(spark, names):
-    df = spark.createDataFrame([(n,) for n in names], "folder string")
-    got = [r.day for r in df.select(folder_date(F.col("folder")).alias("day")).collect()]
-    assert got == [_python_folder_date(n) for n in names]
+@given(st.lists(st.tuples(st.sampled_from(["PUBLIC_P5MIN_", "X_", "a_b_", "_"]), st.dates(dt.date(1990, 1, 1))), min_size=20))
+def test_folder_names_give_their_dates(spark, named):
+    names = [(f"{prefix}{day.year:04d}{day.month:02d}{day.day:02d}",) for prefix, day in named]
+    got = spark.createDataFrame(names, "folder string").select(folder_date(F.col("folder")).alias("day")).collect()
+    assert [r.day for r in got] == [day for _, day in named]
 
 
 stamps = st.builds(

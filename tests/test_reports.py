@@ -138,3 +138,26 @@ def test_approx_quantiles_within_rank_error(spark, sf_dir):
             target = max(1, math.ceil(q * n))
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_price_duration_levels(spark):
+    start = dt.datetime(2026, 5, 11)
+    rows = [(start + dt.timedelta(minutes=5 * i), "A", Decimal(p), Decimal(1), None) for i, p in enumerate((-5, 0, 50, 120))]
+    curve = reports.price_duration_curve(spark.createDataFrame(rows, catalog.SPOT_PRICES_SCHEMA)).collect()
+    shares = {int(r.price_level): r.share for r in curve}
+    assert len(curve) == 9 and {r.n_rows for r in curve} == {4}
+    assert [shares[x] for x in (0, 50, 100, 200, 10000)] == [0.75, 0.5, 0.25, 0, 0]
+
+
+def test_run_comparison_overlaps(spark):
+    t = dt.datetime(2026, 5, 11)
+
+    def run(day, region, values):
+        return [(t + dt.timedelta(days=day), region, t + dt.timedelta(minutes=5 * i), y and Decimal(y), None, None)
+                for i, y in values.items()]
+
+    rows = run(0, "A", {0: "1", 1: "2", 2: None}) + run(1, "A", {1: "5", 2: "7", 3: "1"}) + run(9, "A", {9: "1"})
+    rows += run(0, "B", {0: "1"})
+    got = forecast_eval.forecast_run_comparison(spark.createDataFrame(rows, catalog.FORECAST_RUNS_SCHEMA))
+    got = sorted((r.region, r.run_ts.day, r.prev_run_ts.day, r.n_overlap, r.mean_change, r.max_abs_change) for r in got.collect())
+    assert got == [("A", 12, 11, 1, Decimal(3), Decimal(3)), ("A", 20, 12, 0, None, None)]

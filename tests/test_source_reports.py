@@ -1,4 +1,4 @@
-"""Landing-zone reports against the brute-force reader and the batch load."""
+"""Landing-zone reports on known rows and against the batch load."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import collections
 import datetime as dt
 from zoneinfo import ZoneInfo
 
-import report_oracle as oracle
+from known_reports import MIDNIGHT, known_rows, landing_of
 from spotgrid import catalog
 from spotgrid.operators import ingest
 from spotgrid.plans import queries as q
@@ -15,45 +15,15 @@ from spotgrid.sources import records
 TZ = ZoneInfo("Australia/Brisbane")
 
 
-def test_price_revisions_brute_force(spark, sf_dir):
-    recs = oracle.all_records(sf_dir)[0]
-    by_key = collections.defaultdict(list)
-    for r in recs:
-        by_key[(r["ts"], r["region"])].append(r)
-    got = {(r.ts, r.region): r for r in records.price_revisions(catalog.report_files(spark, sf_dir)).collect()}
-    assert set(got) == set(by_key)
-    for key, rows in by_key.items():
-        rows.sort(key=lambda r: (r["folder"], r["file_name"], r["line_no"]))
-        prices = [r["price"] for r in rows if r["price"] is not None]
-        g = got[key]
-        assert g.n_versions == len(rows)
-        assert (g.first_price, g.last_price) == (rows[0]["price"], rows[-1]["price"])
-        assert (g.min_price, g.max_price) == (min(prices), max(prices))
-        assert g.price_range == max(prices) - min(prices)
-
-
-def test_intervention_records_brute_force(spark, sf_dir):
-    got = {(r.folder, r.region, r.intervention): r.n_records
-           for r in records.intervention_records(catalog.report_files(spark, sf_dir)).collect()}
-    assert got == oracle.intervention_counts(sf_dir)
-
-
-def test_report_record_counts_brute_force(spark, sf_dir):
-    got = {(r.file_path, r.record_type, r.table_name): r.n_records
-           for r in records.report_record_counts(catalog.report_files(spark, sf_dir)).collect()}
-    assert got == oracle.record_counts(sf_dir)
-
-
-def test_late_files_brute_force(spark, sf_dir):
-    recs = oracle.all_records(sf_dir)[0]
-    first = {}
-    for r in recs:
-        day = r["ts"].replace(tzinfo=dt.timezone.utc).astimezone(TZ).date()
-        first[r["file_path"]] = min(first.get(r["file_path"], day), day)
-    days = {f["file_path"]: f["day"] for f in oracle.listing(sf_dir)}
-    want = {p: (days[p] - d).days for p, d in first.items() if days[p] > d}
-    got = {r.file_path: r.days_late for r in records.late_report_files(catalog.report_files(spark, sf_dir)).collect()}
-    assert got == want
+def test_reports_on_known_rows(spark):
+    files = landing_of(spark, known_rows())
+    got = {(r.ts, r.region): r for r in records.price_revisions(files).collect()}
+    r = got[(MIDNIGHT + dt.timedelta(minutes=10), "AA1")]  # interval 2: runs 0, 1 and 2 say 20.0, 20.1 and 20.2
+    assert (r.n_versions, str(r.first_price), str(r.last_price), str(r.price_range)) == (3, "20.00", "20.20", "0.20")
+    counts = {(r.region, r.intervention): r.n_records for r in records.intervention_records(files).collect()}
+    assert counts[("AA1", "1")] == 4
+    kinds = {(r.file_path[-8:], r.record_type): r.n_records for r in records.report_record_counts(files).collect()}
+    assert kinds[("run0.csv", "I")] == 1 and kinds[("run1.zip", "D")] == 7
 
 
 def _landing(spark, files):

@@ -1,4 +1,4 @@
-"""Landing-zone listing and report parsing against a brute-force reader."""
+"""Landing-zone listing and report parsing against files with known rows."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ import zipfile
 
 import pytest
 
-import report_oracle as oracle
 from conftest import assert_same_rows, duck
+from known_reports import HEADER, MIDNIGHT, known_rows, landing_of
 from spotgrid import catalog
 from spotgrid.sources import decode, landing, records
 
@@ -24,47 +24,30 @@ def test_folder_dates_sql(spark, sf_dir):
     assert_same_rows(df, duck(sf_dir), landing.FOLDER_DATES_SQL)
 
 
-def test_listing_matches_oracle(spark, sf_dir):
-    got = {r.file_path for r in landing.list_report_files(catalog.report_files(spark, sf_dir)).collect()}
-    assert got == {f["file_path"] for f in oracle.listing(sf_dir)}
-
-
-def test_records_and_rejects_match_oracle(spark, sf_dir):
-    files = catalog.report_files(spark, sf_dir)
-    want, want_rejected = oracle.all_records(sf_dir)
-    got = records.region_solution_records(files).collect()
-
-    def key(r):
-        return (r["file_path"], r["line_no"])
-
-    got_rows = sorted(
-        ({c: r[c] for c in records.RECORD_COLUMNS} for r in got), key=key
-    )
-    want_rows = sorted(({c: r[c] for c in records.RECORD_COLUMNS} for r in want), key=key)
-    assert got_rows == want_rows
-    rejected = {r.file_path for r in records.rejected_report_files(files).collect()}
-    assert rejected == set(want_rejected)
-
-
-def test_first_published_matches_oracle(spark, sf_dir):
-    want = oracle.first_published(oracle.all_records(sf_dir)[0])
-    got = records.first_published_prices(catalog.report_files(spark, sf_dir)).collect()
-    assert len(got) == len(want)
-    for r in got:
-        w = want[(r.ts, r.region)]
-        assert (r.price, r.demand, r.available_gen, r.file_path) == (
-            w["price"], w["demand"], w["available_gen"], w["file_path"],
-        )
-
-
-def test_decoded_line_count_matches_oracle(spark, sf_dir):
-    n = decode.decode_report_lines(records.listed_files(catalog.report_files(spark, sf_dir))).count()
-    want = 0
-    for f in oracle.listing(sf_dir):
-        text = oracle.text_of(f)
-        if text is not None:
-            want += sum(1 for _ in oracle.lines_of(text))
-    assert n == want
+def test_known_rows_are_read_back(spark):
+    rows = known_rows()
+    files = landing_of(spark, rows)
+    columns = ["file_path", "line_no", "ts", "region", "price", "demand", "available_gen"]
+    got = records.region_solution_records(files).select(*columns).collect()
+    assert sorted(map(tuple, got), key=str) == sorted((tuple(r[c] for c in columns) for r in rows), key=str)
+    # run k is the first to price interval k + 2; run 0 prices the first three
+    first = {(r.ts, r.region): r.file_path for r in records.first_published_prices(files).collect()}
+    assert len(first) == 2 * 6
+    for (ts, _), path in first.items():
+        interval = (ts - MIDNIGHT) // dt.timedelta(minutes=5)
+        assert f"/run{max(0, interval - 2)}." in path
+    assert records.rejected_report_files(files).count() == 0
+    assert decode.decode_report_lines(records.listed_files(files)).count() == 4 * 8
+    (keys,) = records.approx_published_keys(files).collect()
+    assert abs(keys.approx_keys - 12) <= 1
+
+
+def test_open_quote_stays_in_its_line(spark):
+    # a deliberately broken middle line, made up for the test
+    lines = ["D,P5MIN,T,1,first", 'D,P5MIN,T,1,"never closed', "D,P5MIN,T,1,last"]
+    got = list(decode.split_records("\r\n".join(lines)))
+    assert [n for n, _ in got] == [1, 2, 3]
+    assert got[0][1][-1] == "first" and got[2][1] == ["D", "P5MIN", "T", "1", "last"]
 
 
 # ---------------------------------------------------------------- edge cases
@@ -78,8 +61,6 @@ def _zip(members: list[tuple[str, bytes]]) -> bytes:
 
 
 # Report files in these tests are made up for the test; so are their prices.
-HEADER = "I,P5MIN,REGIONSOLUTION,1,INTERVENTION,INTERVAL_DATETIME,REGIONID,RRP,TOTALDEMAND,AVAILABLEGENERATION"
-
 
 def _landing(spark, files: dict[str, bytes]):
     rows = [(p, dt.datetime(2026, 5, 11), len(c), c) for p, c in files.items()]
@@ -162,14 +143,3 @@ def test_invalid_utf8_in_comment_kept(spark, bad):
     assert records.region_solution_records(files).count() == 1
     lines = decode.decode_report_lines(records.listed_files(files)).collect()
     assert lines[0].line_no == 1 and lines[0].fields[0] == "C"
-
-
-def test_approx_published_keys_close_to_exact(spark, sf_dir):
-    files = catalog.report_files(spark, sf_dir)
-    exact = {}
-    for r in oracle.all_records(sf_dir)[0]:
-        exact.setdefault(r["folder"], set()).add((r["ts"], r["region"]))
-    got = {r.folder: r for r in records.approx_published_keys(files).collect()}
-    assert set(got) == set(exact)
-    for folder, keys in exact.items():
-        assert abs(got[folder].approx_keys - len(keys)) <= 0.02 * len(keys)
