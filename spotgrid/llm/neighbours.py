@@ -44,8 +44,9 @@ class Forest:
         signs = (vectors.astype(np.float32) @ self.planes > 0).reshape(len(vectors), self.trees, self.bits)
         return (signs @ (1 << np.arange(self.bits)[::-1])).T.astype(np.int32)
 
-    def candidates(self, queries: np.ndarray, share: float = SHARE):
-        """Yield the places of the vectors that each query should be compared with."""
+    def candidates(self, queries: np.ndarray, least: int = 0, share: float = SHARE):
+        """Yield the places of the vectors that each query should be compared with, ``least`` or all of them."""
+        enough = max(share * self.n, least * self.trees)  # a vector can count once in every tree
         strings, rows = self.strings(queries).T, np.arange(self.trees)
         low = np.zeros(strings.shape, np.int32)
         high = np.full(strings.shape, self.n, np.int32)
@@ -54,7 +55,7 @@ class Forest:
             prefix = strings[open_] >> cut
             low[open_] = self.starts[rows, prefix << cut]
             high[open_] = self.starts[rows, (prefix + 1) << cut]
-            open_ &= (high - low).sum(axis=1) < share * self.n
+            open_ &= (high - low).sum(axis=1) < enough
             if not open_.any():
                 break
         seen = np.zeros(self.n, bool)
@@ -82,7 +83,7 @@ def search_block(ids, vectors, query_ids, queries, k: int, **forest) -> tuple[np
     distinct, found = vectors[first], []
     # Single precision finds the rows worth an exact score; slack is more than it can be off by.
     rough, slack = distinct.astype(np.float32), 1e-5 * np.linalg.norm(distinct, axis=1).max()
-    for query_id, query, near in zip(query_ids, queries, Forest(distinct, **forest).candidates(queries)):
+    for query_id, query, near in zip(query_ids, queries, Forest(distinct, **forest).candidates(queries, k + 1)):
         if len(near) > k + 1:  # one may hold the query alone
             scores = rough[near] @ query.astype(np.float32)
             edge = np.partition(scores, len(near) - k - 1)[len(near) - k - 1]
