@@ -62,8 +62,11 @@ class ExampleIndex:
         weights = np.concatenate([v[3] for v in vectors]) if vectors else np.zeros(0)
         order = np.lexsort((rows, terms))
         self.rows, self.weights = rows[order], weights[order]
-        self.starts = np.searchsorted(terms[order], np.arange(len(idf) + 1))
-        self.most = np.zeros((len(idf), -(-len(vectors) // _BLOCK)), np.float32)
+        blocks = -(-len(vectors) // _BLOCK)
+        # Where the postings of a term in a block start, term by term.
+        cells = terms[order] * blocks + self.rows // _BLOCK
+        self.starts = np.searchsorted(cells, np.arange(len(idf) * blocks + 1)).astype(np.int32)
+        self.most = np.zeros((len(idf), blocks), np.float32)
         np.maximum.at(self.most, (terms, rows // _BLOCK), np.nextafter(weights.astype(np.float32), np.float32(2)))
 
     def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -79,15 +82,16 @@ class ExampleIndex:
         bound = weights @ self.most[at] if len(at) else np.zeros(0)
         blocks = np.argsort(-bound, kind="stable")
         blocks = blocks[bound[blocks] > 0]
-        places, cosines, done, step = np.zeros(0, np.int64), np.zeros(0), 0, 2
+        places, cosines, done, step = np.zeros(0, np.int64), np.zeros(0), 0, 8
         while done < len(blocks) and (len(places) < k or bound[blocks[done]] * (1 + 1e-6) >= cosines[-1]):
-            own = np.sort(blocks[done : done + step])
-            sums = np.zeros(len(own) * _BLOCK)
-            for term, weight in zip(at, weights):
-                low, high = self.starts[term], self.starts[term + 1]
-                edges = low + np.searchsorted(self.rows[low:high], np.stack([own, own + 1]) * _BLOCK)
-                for i, (a, b) in enumerate(edges.T):
-                    sums[self.rows[a:b] + (i - own[i]) * _BLOCK] += weight * self.weights[a:b]
+            own = blocks[done : done + step]
+            cells = (at[:, None] * self.most.shape[1] + own).ravel()
+            sizes = self.starts[cells + 1] - self.starts[cells]
+            ends = np.cumsum(sizes)
+            postings = np.arange(ends[-1]) + np.repeat(self.starts[cells] - ends + sizes, sizes)
+            local = np.repeat(np.tile(np.arange(len(own)) * _BLOCK, len(at)), sizes) + self.rows[postings] % _BLOCK
+            shares = np.repeat(np.repeat(weights, len(own)), sizes) * self.weights[postings]
+            sums = np.bincount(local, shares, len(own) * _BLOCK)
             rows = (own[:, None] * _BLOCK + np.arange(_BLOCK)).ravel()
             places, cosines = np.append(places, rows[sums > 0]), np.append(cosines, sums[sums > 0])
             best = np.lexsort((places, -cosines))[:k]
