@@ -160,6 +160,13 @@ def _overwrite_epoch(df: DataFrame, path: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
 
+def _kept_from_start(state: DataFrame, path: str) -> DataFrame:
+    """``state`` as the first start wrote it to ``path``."""
+    if not _exists(state.sparkSession, f"{path}/_SUCCESS"):
+        state.write.mode("append").parquet(path)
+    return state.sparkSession.read.schema(state.schema).parquet(path)
+
+
 def start_report_stream(
     source: DataFrame,
     store: MonthTable,
@@ -177,10 +184,10 @@ def start_report_stream(
     """
     spark = source.sparkSession
     stored = store.read()
-    loaded_days = [r.day for r in quality.fully_loaded_days(stored, regions).select("day").collect()]
-    # written, not cached: Spark refreshes cached plans over a path when that
-    # path is written, and the statistics must stay those of the start
-    stats = broadcast_if_small(materialize(quality.region_price_stats(stored), "spike_stats"))
+    # a restart must skip the days and use the statistics of the first start: its own rows are in the store by now
+    days = _kept_from_start(quality.fully_loaded_days(stored, regions).select("day"), f"{tables.work}/start/loaded_days")
+    loaded_days = [r.day for r in days.distinct().collect()]
+    stats = broadcast_if_small(_kept_from_start(quality.region_price_stats(stored), f"{tables.work}/start/spike_stats"))
     rolling_table = tables.rolling_table()
     if not rolling_table.exists():
         rolling_table.create(rolling.rolling_price_stats(stored))

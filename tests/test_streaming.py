@@ -8,8 +8,10 @@ import os
 import tempfile
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from known_reports import MIDNIGHT, REGIONS, landing_of
 from spotgrid import catalog, session
 from spotgrid.plans import jobs
 from spotgrid.sources.landing import FolderLanding
@@ -124,3 +126,31 @@ def test_daily_chain_on_a_folder_tree(spark):
         spark, FolderLanding(spark, root), _regions(spark), paths, run_ts).collect()}
     assert again[("ingest", "folders_read")].total == 0
     assert again[("validate", "total_rows")].n_rows == 34
+
+
+def test_restart_keeps_loading_a_day_that_the_first_batch_completed(spark):
+    def rows(name, intervals):
+        return [
+            {"file_path": f"/data/landing/P_20260511/{name}.csv", "ts": MIDNIGHT + dt.timedelta(minutes=5 * i), "region": r,
+             "price": i % 50, "demand": 1, "available_gen": 1}
+            for i in intervals for r in REGIONS
+        ]
+
+    regions = spark.createDataFrame([(r, "M", r, "Australia/Brisbane", 5, dt.date(2020, 1, 1)) for r in REGIONS],
+                                    catalog.MARKET_REGIONS_SCHEMA)
+    work = session.scratch_path(spark, "restart")
+    for name, intervals in (("a", range(288)), ("b", range(288, 300))):
+        landing_of(spark, rows(name, intervals)).coalesce(1).write.parquet(f"{work}/landing/{name}")
+    store = jobs.stage_store(spark, f"{work}/store", spark.createDataFrame([], catalog.SPOT_PRICES_SCHEMA))
+    tables = rs.StreamTables(spark, f"{work}/out")
+
+    def run(stop_after=None):
+        source = rs.table_stream(spark, f"{work}/landing/*")
+        rs.run_until_done(rs.start_report_stream(
+            source, store, regions, tables, f"{work}/checkpoint", stop_after=stop_after))
+
+    with pytest.raises(Exception, match="stopping before epoch"):
+        run(stop_after=1)
+    assert store.read().count() == 2 * 288
+    run()
+    assert store.read().count() == 2 * 300
