@@ -66,6 +66,17 @@ ANALYTICS_SCHEMA = T.StructType(
     ]
 )
 
+FLOW_SCHEMA = T.StructType(
+    [
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("interconnector", T.StringType()),
+        T.StructField("flow", T.DecimalType(12, 3)),
+        T.StructField("export_limit", T.DecimalType(12, 3)),
+        T.StructField("import_limit", T.DecimalType(12, 3)),
+        T.StructField("at_limit", T.BooleanType()),
+    ]
+)
+
 FORECAST_RUNS_SCHEMA = T.StructType([FORECAST_SCHEMA[c] for c in ("run_ts", "region", "ds", "yhat", "yhat_lower", "yhat_upper")])
 
 SCHEMAS = {

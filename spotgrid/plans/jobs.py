@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 
 from spotgrid.functions.market_time import market_month
 from spotgrid.functions.plan import materialize
+from spotgrid.operators import flows, restate
 from spotgrid.operators import ingest as ing
 from spotgrid.sources import records as rec
-from spotgrid.sources.landing import as_landing, landing_root, list_report_files, with_listing
+from spotgrid.sources.landing import DEFAULT_ROOT, as_landing, landing_root, list_report_files, with_listing
 from spotgrid.sources.store import MonthTable, price_table
 
 log = logging.getLogger(__name__)
@@ -117,6 +118,37 @@ def load_reports(
     return result
 
 
+def restate_prices(landing: DataFrame, store: MonthTable, root: str = DEFAULT_ROOT) -> DataFrame:
+    """Replace stored values with the latest published ones; returns every stored row with ``restated``.
+
+    Old and new values of each changed row are appended to a folder next to
+    the table before the months that hold such rows are rewritten.  A run
+    stopped in between lists its changes again when repeated; a run on its
+    own result finds none.
+    """
+    latest = materialize(restate.latest_prices(rec.typed_records(rec.parse_price_records(landing, root)), root))
+    rows = materialize(restate.restated_rows(store.read(), latest))
+    changed = rows.where("restated")
+    months = [r.month for r in changed.select("month").distinct().collect()]
+    if months:
+        log_rows = changed.drop("restated", "month").withColumn("restated_at", F.current_timestamp())
+        log_rows.write.mode("append").parquet(f"{store.path}_restated")
+        store.replace_months(rows.where(F.col("month").isin(months)))
+    return rows.select(*store.columns, "restated")
+
+
+def load_flows(landing: DataFrame, table: MonthTable, root: str = DEFAULT_ROOT) -> None:
+    """Upsert the latest interconnector flows of all report files.
+
+    Rejected files are appended, with their reason, to a folder next to the
+    table.  Loading the same files again leaves the table's rows unchanged.
+    """
+    parsed = materialize(flows.parse_flow_records(landing, root))
+    rejected = rec.rejected_files(parsed).withColumn("checked_at", F.current_timestamp())
+    rejected.write.mode("append").parquet(f"{table.path}_quarantine")
+    table.upsert(flows.latest_flows(parsed, root))
+
+
 def stage_store(spark: SparkSession, path: str, rows: DataFrame) -> MonthTable:
     """Create a month-partitioned fact table at ``path`` from ``rows``."""
     store = price_table(spark, path)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotgrid import catalog, session
-from spotgrid.operators import anomaly, forecast, forecast_eval, ingest, peak, quality, reports, rolling, series
+from spotgrid.operators import anomaly, forecast, forecast_eval, ingest, peak, quality, reports, restate, rolling, series
 from spotgrid.plans import daily, enrich, jobs
 from spotgrid.sources import decode, landing, records, store
 
@@ -227,6 +227,24 @@ def month_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.month_partition_counts(ingest_reports(spark, data_dir))
 
 
+def restate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table corrected to the latest published prices."""
+    return jobs.restate_prices(catalog.report_files(spark, data_dir), _staged_store(spark, data_dir, "restate"))
+
+
+def load_interconnector_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flows between regions that the reports carry, as a table by month."""
+    table = store.flow_table(spark, session.scratch_path(spark, "flows"))
+    jobs.load_flows(catalog.report_files(spark, data_dir), table)
+    return table.read()
+
+
+def predispatch_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far prices published ahead were from the final ones, by lead time."""
+    parsed = records.parse_price_records(catalog.report_files(spark, data_dir))
+    return restate.predispatch_accuracy(records.typed_records(parsed))
+
+
 # ---------------------------------------------------------------- reports
 
 def gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:

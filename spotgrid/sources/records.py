@@ -10,6 +10,8 @@ read or parse error yields no rows at all and is quarantined with a reason.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,16 +22,18 @@ from spotgrid.sources.landing import DEFAULT_ROOT, list_report_files, path_order
 
 PRICE_TABLE = "REGIONSOLUTION"
 
-# Header columns a price record is read from, and the fact column each feeds.
+# Header columns a price record needs beside its time, and the text each gives.
 INTERVENTION = "INTERVENTION"
 PRICE_COLUMNS = {
-    "INTERVAL_DATETIME": "ts",
     "REGIONID": "region",
-    "RRP": "price",
-    "TOTALDEMAND": "demand",
-    "AVAILABLEGENERATION": "available_gen",
+    "RRP": "price_text",
+    "TOTALDEMAND": "demand_text",
+    "AVAILABLEGENERATION": "avail_text",
 }
 
+# When a record's run began and when its values last changed; a report may lack both.
+RUN_COLUMNS = ("RUN_DATETIME", "LASTCHANGED")
+
 RECORD_COLUMNS = ["file_path", "line_no", "ts", "region", "price", "demand", "available_gen"]
 
 
@@ -44,14 +48,14 @@ def _last_position(fields: Column, name: str) -> Column:
     return F.when(from_end > 0, (F.size(fields) - from_end).cast("int"))
 
 
-def bind_headers(decoded: DataFrame, table: str = PRICE_TABLE) -> DataFrame:
+def bind_headers(decoded: DataFrame, table: str = PRICE_TABLE, columns: Iterable[str] = ("INTERVAL_DATETIME", *PRICE_COLUMNS)) -> DataFrame:
     """``D`` records of ``table`` with the header positions they are read by.
 
     Input is the decoder output (records and per-file error rows).  Output
     keeps error rows and adds ``_hdr``: a struct of column positions from the
     latest ``I`` record of the table earlier in the same file.
     """
-    names = [INTERVENTION, *PRICE_COLUMNS]
+    names = [INTERVENTION, *columns, *RUN_COLUMNS]
     rtype = F.get(F.col("fields"), 0)
     in_table = (F.size("fields") >= 3) & (F.get(F.col("fields"), 2) == F.lit(table))
     recs = decoded.where(F.col("error").isNotNull() | (in_table & rtype.isin("I", "D")))
@@ -76,12 +80,12 @@ def _field(name: str) -> Column:
     return F.get(F.col("fields"), F.col("_hdr")[name])
 
 
-def classify_records(bound: DataFrame) -> DataFrame:
+def classify_records(bound: DataFrame, columns: Iterable[str] = ("INTERVAL_DATETIME", *PRICE_COLUMNS)) -> DataFrame:
     """Add ``intervention`` text and a per-record ``error`` reason.
 
     A record whose INTERVENTION field is not exactly ``0`` is skipped before
     anything else is read, so a bad time in an intervention record is
-    harmless.  For the others every price column must be in the header and
+    harmless.  For the others each of ``columns`` must be in the header and
     in the record, and the interval time must parse.
     """
     size = F.size("fields")
@@ -92,7 +96,7 @@ def classify_records(bound: DataFrame) -> DataFrame:
         (size <= hdr[INTERVENTION], F.lit("record too short for INTERVENTION")),
     ]
     live = intervention == "0"
-    for name in PRICE_COLUMNS:
+    for name in columns:
         checks.append((live & hdr[name].isNull(), F.lit(f"header lacks {name}")))
         checks.append((live & (size <= hdr[name]), F.lit(f"record too short for {name}")))
     dt_text = _field("INTERVAL_DATETIME")
@@ -112,21 +116,18 @@ def classify_records(bound: DataFrame) -> DataFrame:
     )
 
 
-def parse_price_records(
-    landing: DataFrame | None, root: str = DEFAULT_ROOT, files: DataFrame | None = None
-) -> DataFrame:
-    """All bound price records with the raw text of their measures.
+def parse_records(files: DataFrame, table: str, columns: dict[str, str]) -> DataFrame:
+    """All bound records of ``table`` with the raw text of their measures.
 
-    ``files`` (listed files with content) may be given instead of
-    ``landing``.  Columns: ``file_path, line_no, error, file_error, intervention, ts,
-    region, price_text, demand_text, avail_text``.  ``file_error`` is the
+    ``files`` are listed files with content; ``columns`` maps needed header
+    columns to output names.  Columns: ``file_path, line_no, error,
+    file_error, intervention, ts, run, changed`` and the outputs.  ``file_error`` is the
     first error of the file (by line), the same on every row of the file; a
     window over the same file partitioning computes it without a shuffle.
     """
-    if files is None:
-        files = listed_files(landing, root)
-    decoded = decode_files(files, tables=[PRICE_TABLE])
-    classified = classify_records(bind_headers(decoded))
+    needed = ["INTERVAL_DATETIME", *columns]
+    decoded = decode_files(files, tables=[table])
+    classified = classify_records(bind_headers(decoded, table, needed), needed)
     first_error = F.min(
         F.when(F.col("error").isNotNull(), F.struct(F.coalesce("line_no", F.lit(-1)), F.col("error")))
     ).over(Window.partitionBy("file_path"))
@@ -137,18 +138,29 @@ def parse_price_records(
         first_error["error"].alias("file_error"),
         "intervention",
         "ts",
-        _field("REGIONID").alias("region"),
-        _field("RRP").alias("price_text"),
-        _field("TOTALDEMAND").alias("demand_text"),
-        _field("AVAILABLEGENERATION").alias("avail_text"),
+        *[parse_market_time(_field(name)).alias(out) for name, out in zip(RUN_COLUMNS, ("run", "changed"))],
+        *[_field(name).alias(out) for name, out in columns.items()],
     )
 
 
+def parse_price_records(
+    landing: DataFrame | None, root: str = DEFAULT_ROOT, files: DataFrame | None = None
+) -> DataFrame:
+    """All bound price records (see ``parse_records``).
+
+    ``files`` (listed files with content) may be given instead of ``landing``.
+    """
+    return parse_records(listed_files(landing, root) if files is None else files, PRICE_TABLE, PRICE_COLUMNS)
+
+
+def accepted(parsed: DataFrame) -> DataFrame:
+    """Non-intervention records of error-free files."""
+    return parsed.where(F.col("file_error").isNull() & (F.col("intervention") == "0"))
+
+
 def typed_records(parsed: DataFrame) -> DataFrame:
     """Non-intervention records of error-free files, with typed measures."""
-    return parsed.where(
-        F.col("file_error").isNull() & (F.col("intervention") == "0")
-    ).select(
+    return accepted(parsed).select(
         "file_path",
         "line_no",
         "ts",
@@ -158,9 +170,26 @@ def typed_records(parsed: DataFrame) -> DataFrame:
         parse_decimal(F.nullif(F.col("avail_text"), F.lit("")), 12, 3).alias("available_gen"),
         "price_text",
         "demand_text",
+        "run",
+        "changed",
     )
 
 
+def latest_published(
+    records: DataFrame, keys: list[str], values: list[str], root: str = DEFAULT_ROOT, by_run: bool = True
+) -> DataFrame:
+    """Per ``keys`` the values of the record published last.
+
+    The latest run counts (unless ``by_run`` is off), then the latest change,
+    then the last in folder, file and line order; unknown times rank lowest.
+    Like ``first_published`` this aggregate combines map-side.
+    """
+    order = path_order(F.col("file_path"), root)
+    rank = [*(["run"] if by_run else []), "changed", order["folder"].alias("folder"), order["file_name"].alias("file_name"), "line_no"]
+    last = F.max(F.struct(F.struct(*rank).alias("rank"), F.struct(*values).alias("values"))).alias("_last")
+    return records.groupBy(*keys).agg(last).select(*keys, "_last.values.*")
+
+
 def region_solution_records(landing: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """Typed price rows of every readable listed file; repeats kept."""
     return typed_records(parse_price_records(landing, root)).select(*RECORD_COLUMNS)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spotgrid.catalog import ANALYTICS_SCHEMA, FORECAST_SCHEMA, SPOT_PRICES_SCHEMA
+from spotgrid.catalog import ANALYTICS_SCHEMA, FLOW_SCHEMA, FORECAST_SCHEMA, SPOT_PRICES_SCHEMA
 from spotgrid.functions.market_time import market_month
 from spotgrid.functions.plan import materialize
 
@@ -78,18 +78,34 @@ class MonthTable:
         return df
 
     def _prepare(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-            .withColumn(MONTH, market_month(self.time_col))
+        return rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(
+            MONTH, market_month(self.time_col)
+        )
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        """Write prepared rows, each month's together: few files a month, large months split over tasks."""
+        (
+            rows.hint("rebalance", F.col(MONTH))
             .sortWithinPartitions(MONTH, *self.keys[::-1])
+            .write.mode(mode)
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(MONTH)
+            .parquet(self.path)
         )
 
     def append(self, rows: DataFrame) -> None:
-        """Append rows; each task writes one file per month it holds."""
-        self._prepare(rows).write.mode("append").partitionBy(MONTH).parquet(self.path)
+        self._write(self._prepare(rows), "append")
 
     def create(self, rows: DataFrame) -> None:
-        self._prepare(rows).write.mode("errorifexists").partitionBy(MONTH).parquet(self.path)
+        self._write(self._prepare(rows), "errorifexists")
+
+    def replace_months(self, rows: DataFrame) -> None:
+        """Put ``rows`` in place of everything stored for their months.
+
+        ``rows`` carry ``month`` and must not be read from this table's own
+        files: ``materialize`` them first.
+        """
+        self._write(rows.select(*self.columns, MONTH), "overwrite")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert new keys and replace every non-key column of existing ones.
@@ -99,18 +115,15 @@ class MonthTable:
         merged rows of the touched months.
         """
         new = materialize(self._prepare(rows))
+        if not self.has_rows():
+            self._write(new, "append")
+            return new
         months = [r[MONTH] for r in new.select(MONTH).distinct().collect()]
         old = self.read(months).select(*self.columns, MONTH)
         merged = materialize(
             old.join(new.select(*self.keys), self.keys, "left_anti").unionByName(new)
         )
-        (
-            merged.sortWithinPartitions(MONTH, *self.keys[::-1])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH)
-            .parquet(self.path)
-        )
+        self.replace_months(merged)
         return merged
 
 
@@ -124,3 +137,7 @@ def analytics_table(spark: SparkSession, path: str) -> MonthTable:
 
 def forecast_table(spark: SparkSession, path: str) -> MonthTable:
     return MonthTable(spark, path, FORECAST_SCHEMA, ["ds", "region"], "ds")
+
+
+def flow_table(spark: SparkSession, path: str) -> MonthTable:
+    return MonthTable(spark, path, FLOW_SCHEMA, ["ts", "interconnector"], "ts")
