@@ -9,6 +9,9 @@ fixed +10 offset) keeps historical offsets right.
 
 from __future__ import annotations
 
+import datetime as dt
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,6 +50,12 @@ def is_weekend(ts: Column | str, tz: str = MARKET_TZ) -> Column:
     return F.dayofweek(local_time(ts, tz)).isin(1, 7)
 
 
+def day_start(day: dt.date, tz: str = MARKET_TZ) -> Column:
+    """The instant at which a market date begins, as a constant that scans can prune by."""
+    start = dt.datetime.combine(day, dt.time(), ZoneInfo(tz))
+    return F.timestamp_micros(F.lit(int(start.timestamp()) * 1_000_000))
+
+
 def parse_market_time(text: Column | str, tz: str = MARKET_TZ) -> Column:
     """Parse report time text in market time to an instant; NULL if invalid."""
     return F.try_to_timestamp(

@@ -185,6 +185,19 @@ SOLVED_SCHEMA = T.StructType(
 )
 
 
+# Groups in which a region's partial sums are added up before its last sum.
+SUM_GROUPS = 256
+
+
+def _add_partials(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One partial for all those of a region and group."""
+    return pd.DataFrame({
+        "region": pdf["region"].iloc[:1], "n": [pdf["n"].sum()],
+        "gram": [np.sum(np.stack(pdf["gram"]), axis=0)], "rhs": [np.sum(np.stack(pdf["rhs"]), axis=0)],
+        "tss": [pdf["tss"].sum()],
+    })
+
+
 def _solver(stage: str, coefs: dict, sigma2: dict, spec: ModelSpec):
     """Sum a region's partial normal equations and solve one ridge step.
 
@@ -286,7 +299,10 @@ def fit_seasonal(series: DataFrame, spec: ModelSpec = ModelSpec(), min_rows: int
     def run(stage: str) -> dict:
         model = sc.broadcast((coefs, scale))
         partial = rows.mapInArrow(_partials(stage, model, spec), PARTIAL_SCHEMA)
-        solved = partial.groupBy("region").applyInPandas(_solver(stage, coefs, sigma2, spec), SOLVED_SCHEMA)
+        # every input partition sends a matrix for each of its regions: too many for one task at a large scale
+        group = (F.spark_partition_id() % SUM_GROUPS).alias("_group")
+        summed = partial.groupBy("region", group).applyInPandas(_add_partials, PARTIAL_SCHEMA)
+        solved = summed.groupBy("region").applyInPandas(_solver(stage, coefs, sigma2, spec), SOLVED_SCHEMA)
         out = {r.region: r for r in solved.collect()}
         model.unpersist()
         return out

@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spotgrid.functions.market_time import day_start
+from spotgrid.functions.plan import materialize
 from spotgrid.operators.quality import INTERVALS_PER_DAY, fully_loaded_days
 from spotgrid.sources.landing import DEFAULT_ROOT, path_order
 
@@ -34,13 +36,18 @@ def pending_day_folders(
 ) -> DataFrame:
     """Dated folders with report files whose date is not fully loaded.
 
-    The date tested is the folder's, not the dates of rows inside it.
+    The date tested is the folder's, not the dates of rows inside it.  Of
+    ``prices`` only the span of the folders' dates is read.
     """
     folders = listing.groupBy("folder", "day").agg(F.count(F.lit(1)).alias("n_files"))
     if start is not None:
         folders = folders.where(F.col("day") >= F.lit(start))
     if end is not None:
         folders = folders.where(F.col("day") <= F.lit(end))
+    folders = materialize(folders, "day_folders")
+    first, last = folders.agg(F.min("day"), F.max("day")).first()
+    if first is not None:
+        prices = prices.where((F.col("ts") >= day_start(first)) & (F.col("ts") < day_start(last + dt.timedelta(days=1))))
     loaded = fully_loaded_days(prices, regions, intervals).select("day")
     return folders.join(loaded, "day", "left_anti").select("folder", "day", "n_files")
 

@@ -43,10 +43,17 @@ class LoadResult:
         return self.inserted.count()
 
 
-def _stored_months(stored: DataFrame, months: list[str]) -> DataFrame:
+def _stored_keys(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Keys stored within the span of ``rows``; files and months outside it are skipped."""
+    span = rows.agg(
+        F.min(F.unix_micros("ts")).alias("first"), F.max(F.unix_micros("ts")).alias("last"), F.collect_set("month").alias("months")
+    ).first()
+    if span["first"] is None:
+        return stored.select("ts", "region").limit(0)
     if "month" in stored.columns:
-        return stored.where(F.col("month").isin(months))
-    return stored.where(market_month("ts").isin(months))
+        stored = stored.where(F.col("month").isin(span.months))
+    bounds = [F.timestamp_micros(F.lit(x)) for x in (span["first"], span["last"])]
+    return stored.where(F.col("ts").between(*bounds)).select("ts", "region")
 
 
 def plan_load(
@@ -60,8 +67,8 @@ def plan_load(
     """Everything one incremental load would do, without writing.
 
     ``landing`` is a landing zone (``TableLanding``, ``FolderLanding``) or a
-    table of files.  ``stored`` is the fact table as it is; with a ``month`` partition column
-    the key check reads only the months the new records touch.  Pending
+    table of files.  ``stored`` is the fact table as it is; the key check
+    reads only the time span of the new records.  Pending
     folders are resolved first; their names (one per day folder) become a
     path-prefix filter, so only their files are opened.  The parsed records
     and the new rows are written to the checkpoint folder, which cuts
@@ -80,9 +87,7 @@ def plan_load(
     first = rec.first_published(typed.select(*rec.RECORD_COLUMNS), root).withColumn(
         "month", market_month("ts")
     )
-    months = [r.month for r in first.select("month").distinct().collect()]
-    stored_keys = _stored_months(stored, months).select("ts", "region")
-    inserted = materialize(ing.new_price_keys(first, stored_keys))
+    inserted = materialize(ing.new_price_keys(first, _stored_keys(stored, first)))
     stats = ing.ingest_stats(pending, rejected, typed, inserted, root)
     return LoadResult(pending, inserted, stats, rejected, violations)
 

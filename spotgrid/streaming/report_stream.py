@@ -77,13 +77,20 @@ def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int =
     )
 
 
-def table_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream landing-zone rows kept as Parquet files (one file per delivery)."""
-    return (
-        spark.readStream.schema(REPORT_FILES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream landing-zone rows kept as Parquet: a folder or pattern of files, or one file.
+
+    By default a batch takes all files that have arrived, so the first
+    published record of a backlog wins whatever file holds it.
+    """
+    reader = spark.readStream.schema(REPORT_FILES_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    fs, jpath = _fs_path(spark, path)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        # the file source watches folders only
+        return reader.option("pathGlobFilter", jpath.getName()).parquet(jpath.getParent().toString())
+    return reader.parquet(path)
 
 
 @dataclasses.dataclass
@@ -149,10 +156,13 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _fs_path(spark, path)
     return fs.exists(jpath)
 
 
