@@ -1,9 +1,9 @@
 """Exact quantiles without gathering a column into one task.
 
 ``percentile`` keeps every distinct value of its input in one buffer, which
-does not scale.  Here ``percentile_approx`` brackets the wanted ranks, the
-rows below the bracket are counted, and only the few rows inside it are
-ranked exactly.  The result equals NumPy's linear-interpolation percentile.
+does not scale.  Here ``percentile_approx`` narrows a bracket around the
+wanted ranks until few values lie inside it; only those are ranked exactly,
+equal ones as a count.  The result equals NumPy's linear-interpolation percentile.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Values that one task may rank.
+RANKED_VALUES = 100_000
+
 
 def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int = 100_000) -> float | None:
     """Linear-interpolation quantile ``q`` of the non-NULL values of ``col``."""
@@ -22,30 +25,28 @@ def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int = 100_000) -
         return None
     pos = q * (n - 1)
     k = int(math.floor(pos))
-    frac = pos - k
     wanted = [k, min(k + 1, n - 1)]
-    slack = 2 * math.ceil(n / accuracy) + 2
-    while True:
-        lo_q = max(0.0, (k - slack) / n)
-        hi_q = min(1.0, (k + 2 + slack) / n)
-        lo, hi = values.agg(F.percentile_approx("v", [lo_q, hi_q], accuracy).alias("b")).first()["b"]
-        if lo_q == 0.0:
-            lo = float("-inf")
-        if hi_q == 1.0:
-            hi = float("inf")
+    v = F.col("v")
+    lo, hi = float("-inf"), float("inf")
+    below, inside, between, slack = 0, n, n, 2
+    while between > RANKED_VALUES:
+        margin = slack * (1 + inside / accuracy)
+        at = [max(0.0, (k - below - margin) / inside), min(1.0, (k - below + 2 + margin) / inside)]
+        new_lo, new_hi = values.where(v.between(lo, hi)).agg(F.percentile_approx("v", at, accuracy)).first()[0]
         counts = values.agg(
-            F.count_if(F.col("v") < lo).alias("below"),
-            F.count_if((F.col("v") >= lo) & (F.col("v") <= hi)).alias("inside"),
+            F.count_if(v < new_lo).alias("below"),
+            F.count_if(v.between(new_lo, new_hi)).alias("inside"),
+            F.count_if((v > new_lo) & (v < new_hi)).alias("between"),
         ).first()
-        below, inside = counts["below"], counts["inside"]
-        if below <= wanted[0] and below + inside > wanted[1]:
-            break
-        slack *= 4
-    bracket = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
-    # the bracket holds about 4n/accuracy rows, ranked in one small task
-    ranked = bracket.select(
-        "v", (F.row_number().over(Window.orderBy("v")) - 1 + F.lit(below)).alias("r")
-    ).where(F.col("r").isin(wanted))
-    got = {r["r"]: r["v"] for r in ranked.collect()}
-    a, b = got[wanted[0]], got[wanted[1]]
-    return a + frac * (b - a)
+        if counts.below <= wanted[0] and counts.below + counts.inside > wanted[1]:
+            lo, hi, slack = new_lo, new_hi, 2
+            below, inside, between = counts
+        else:
+            slack *= 4
+    by_value = values.where(v.between(lo, hi)).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    # ranks end before this running total: one row a value, at most RANKED_VALUES + 2 of them
+    end = F.sum("n").over(Window.orderBy("v")) + F.lit(below)
+    ranked = by_value.select("v", (end - F.col("n")).alias("start"), end.alias("end"))
+    hit = [(F.col("start") <= r) & (F.col("end") > r) for r in wanted]
+    a, b = ranked.agg(*[F.max(F.when(h, v)) for h in hit]).first()
+    return a + (pos - k) * (b - a)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from spotgrid.functions.market_time import market_date, parse_market_time
 from spotgrid.functions.numeric import parse_decimal
+from spotgrid.functions.plan import materialize
 from spotgrid.sources.decode import decode_files, decode_report_lines
 from spotgrid.sources.landing import DEFAULT_ROOT, list_report_files, path_order, with_listing
 
@@ -291,14 +292,11 @@ def duplicate_report_files(landing: DataFrame, root: str = DEFAULT_ROOT) -> Data
 
     Files are grouped by a SHA-256 digest and length; groups are found by an
     aggregate (map-side combined, safe for a very large group of copies) and
-    joined back to their members.
+    joined back to their members.  The digests are written once, so that file
+    contents are read once.
     """
-    listing = list_report_files(landing, root).select("file_path")
-    digests = (
-        landing.where(F.col("length") > 0)
-        .select("file_path", F.sha2(F.col("content"), 256).alias("_digest"), "length")
-        .join(listing, "file_path", "left_semi")
-    )
+    filled = with_listing(landing.where(F.col("length") > 0).select("file_path", "length", "content"), root)
+    digests = materialize(filled.select("file_path", F.sha2("content", 256).alias("_digest"), "length"), "digests")
     groups = (
         digests.groupBy("_digest", "length")
         .agg(F.min("file_path").alias("group_path"), F.count(F.lit(1)).alias("n_copies"))

@@ -187,3 +187,11 @@ def test_trees_draw_from_the_whole_table(spark):
 def test_anomaly_rate_counts_valid_rows(spark):
     scored = spark.createDataFrame([(True,), (False,), (False,), (False,), (None,)], "is_anomaly boolean")
     assert tuple(anomaly.anomaly_rate(scored).first()) == (4, 1, 25.0)
+
+
+def test_exact_quantile_narrows_around_many_equal_values(spark, monkeypatch):
+    monkeypatch.setattr("spotgrid.functions.quantile.RANKED_VALUES", 20)
+    values = [7.0 if i % 3 else i * 0.5 for i in range(5_000)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for q in (0.0, 0.004, 0.05, 0.5, 1.0):
+        assert exact_quantile(df, "v", q, accuracy=1_000) == pytest.approx(np.percentile(values, 100 * q), abs=1e-12)
