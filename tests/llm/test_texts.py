@@ -109,6 +109,21 @@ def test_repeated_passages_go_from_later_texts(spark):
     assert repeats.remove_repeats(docs_of(spark, [])).count() == 0
 
 
+def test_repeated_passages_go_from_the_middle_of_lines(spark):
+    """Passages of 51 to 60 words amid other text, without a full stop before them or in them."""
+    passages = [prose(300 + n, n) for n in range(51, 61)]
+    texts = [f"{prose(400 + i, 9 + i)} {p} {prose(500 + i, 14)}" for i, p in enumerate(passages)]
+    around = [(prose(600 + i, 20 + i), prose(700 + i, 7)) for i in range(len(passages))]
+    texts += [f"{before} {p} {after}" for p, (before, after) in zip(passages, around)]
+    rows = {r.doc_id: r for r in repeats.remove_repeats(docs_of(spark, texts)).collect()}
+    for i, (passage, (before, after)) in enumerate(zip(passages, around)):
+        assert rows[i].text == texts[i]
+        (span,) = rows[len(passages) + i].removed
+        # Words beside a passage can be alike by chance.
+        assert passage in texts[len(passages) + i][span.start : span.end]
+        assert span.end - span.start <= len(passage) + 20
+
+
 @pytest.fixture(scope="module")
 def toy_pieces():
     found = [" ", "a", "b", "ab", " ab", "ba", " b", "aba", "é", "  "]
