@@ -22,8 +22,7 @@ from spotgrid.functions.plan import broadcast_if_small, materialize
 from spotgrid.llm.urls import host_of
 from spotgrid.session import ship_package
 
-EXAMPLES = 20_000  # labelled texts learned from, about
-LANGUAGES = 64  # most frequent ones told apart, at most
+EXAMPLES = 5_000  # labelled texts learned from for each language, about
 BUCKETS = 1 << 16  # trigram hashes
 TEXT_WEIGHT = 100  # trigrams that a long text counts as: neighbours are not independent
 PRIOR_PAGES = 5.0  # pages that a host's suffix, or a suffix's share of all pages, counts as
@@ -39,28 +38,30 @@ def trigrams(text: bytes) -> np.ndarray:
 def fit_trigrams(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
     """Languages of labelled ``docs`` and the log probability of each trigram bucket in them.
 
-    About ``EXAMPLES`` texts, chosen by a hash, are learned from.  Rows without
-    a language or text do not count.
+    Every language with labelled texts is told apart.  All its texts are learned
+    from, or about ``EXAMPLES`` chosen by a hash if it has more.  Rows without a
+    language or text do not count.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text != ''")
-    found = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    langs = sorted(r["lang"] for r in found)
-    part = min(1.0, EXAMPLES / max(1, sum(r["count"] for r in found)))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(part * (1 << 30)))
+    found = sorted(tuple(r) for r in rows.groupBy("lang").count().collect())
+    langs = [lang for lang, _ in found]
+    place = {lang: i for i, lang in enumerate(langs)}
+    limits = [(lang, int(min(1.0, EXAMPLES / n) * (1 << 30))) for lang, n in found]
+    limits = F.broadcast(docs.sparkSession.createDataFrame(limits, "lang string, below long"))  # a row per language
+    chosen = rows.join(limits, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("below")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(langs), BUCKETS), np.int64)
         for batch in batches:
             for lang, text in zip(batch.column(0), batch.column(1).cast(pa.binary())):
-                if lang.as_py() in langs:
-                    sums[langs.index(lang.as_py())] += np.bincount(trigrams(text.as_py()), minlength=BUCKETS)
+                sums[place[lang.as_py()]] += np.bincount(trigrams(text.as_py()), minlength=BUCKETS)
         lang, bucket = np.nonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(lang), pa.array(bucket), pa.array(sums[lang, bucket])], ["l", "b", "n"])
 
     counts = np.full((BUCKETS, len(langs)), 0.5)
-    for row in chosen.mapInArrow(count, "l long, b long, n long").groupBy("l", "b").agg(F.sum("n")).collect():
-        counts[row[1], row[0]] += row[2]
+    sums = chosen.mapInArrow(count, "l long, b long, n long").groupBy("l", "b").agg(F.sum("n").alias("n")).toArrow()
+    counts[sums["b"].to_numpy(), sums["l"].to_numpy()] += sums["n"].to_numpy()
     return langs, np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
 
@@ -100,7 +101,7 @@ def page_languages(
         null = F.lit(None)
         return pages.select(page_id, null.cast("string").alias("lang"), null.cast("double").alias("probability"),
                             null.cast("string").alias("text_lang"), null.cast("string").alias("declared"))
-    table = spark.sparkContext.broadcast(model)  # BUCKETS times LANGUAGES numbers at most
+    table = spark.sparkContext.broadcast(model)  # BUCKETS numbers for each language
     host, html = host_of(F.col(url_col)), F.col(html_col)
     declared = F.lower(F.regexp_extract(html, r"""(?i)<html\b[^>]*\blang\s*=\s*["']?([a-z]{2,8})""", 1))
     seen = materialize(

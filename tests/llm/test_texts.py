@@ -207,3 +207,13 @@ def test_language_leans_on_other_evidence_without_text(spark):
     assert rows[40].lang == "bb" and 0.5 < rows[40].probability < 1
     empty = language.page_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), [], model)
     assert empty.where(F.col("lang").isNull()).count() == 43
+
+
+def test_every_labelled_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "EXAMPLES", 20)
+    rows = [(f"{prose(i, 9)} {i}", f"l{i % 70:02}") for i in range(700)] + [("zwx qvk jjy", "rare")]
+    rows += [(prose(i, 9), "l00") for i in range(2000)]
+    langs, model = language.fit_trigrams(spark.createDataFrame(rows, "text string, lang string"))
+    assert langs == [f"l{i:02}" for i in range(70)] + ["rare"]
+    seen = model[language.trigrams(b"zwx qvk jjy")].sum(axis=0)
+    assert seen.argmax() == langs.index("rare") and np.ptp(model[:, -1]) > 0
