@@ -7,6 +7,7 @@ records that they exclude, or of all if ``payload`` is not in the schema.
 
 from __future__ import annotations
 
+import gzip
 import io
 from collections.abc import Iterator
 
@@ -124,7 +125,7 @@ class WarcReader(DataSourceReader):
             room -= info.size
         return [_Files(g) for g in groups] or [_Files([])]
 
-    def _records(self, file: io.BufferedReader) -> Iterator[dict]:
+    def _records(self, file: io.BufferedIOBase) -> Iterator[dict]:
         while line := file.readline():
             if not line.strip():
                 continue
@@ -150,8 +151,9 @@ class WarcReader(DataSourceReader):
         schema = pa.schema([(c, kinds.get(c, pa.string())) for c in self.columns])
         rows, size = [], 0
         for path in partition.paths:
-            with io.BufferedReader(store.open_input_file(path), 1 << 16) as file:
-                for row in self._records(file):
+            with io.BufferedReader(store.open_input_file(path), 1 << 16) as stored:
+                # A gzip stream seeks ahead by reading.
+                for row in self._records(gzip.GzipFile(fileobj=stored) if path.endswith(".gz") else stored):
                     rows.append(row)
                     size += 500 + len(row.get("payload") or b"")
                     if size > _BATCH_BYTES:
@@ -161,7 +163,7 @@ class WarcReader(DataSourceReader):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _headers(file: io.BufferedReader) -> dict[str, str]:
+def _headers(file: io.BufferedIOBase) -> dict[str, str]:
     """Header lines up to an empty one, names in lower case."""
     header = {}
     while line := file.readline().strip():
@@ -171,7 +173,7 @@ def _headers(file: io.BufferedReader) -> dict[str, str]:
 
 
 class WarcDataSource(DataSource):
-    """Uncompressed WARC files below ``path``."""
+    """WARC files below ``path``; those that end in ``.gz`` are read through gzip."""
 
     @classmethod
     def name(cls) -> str:

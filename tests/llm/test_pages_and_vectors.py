@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import math
 
@@ -52,6 +53,18 @@ def test_archive_round_trip(spark):
     assert sum(b.num_rows for p in reader.partitions() for b in reader.read(p)) == 2
 
 
+def test_compressed_archives(spark, tmp_path):
+    record = "WARC/1.1\r\nWARC-Type: {}\r\nWARC-Record-ID: {}\r\nContent-Length: {}\r\n\r\n{}\r\n\r\n"
+    bodies = ["a" * 200_000, "", "WARC/1.1\r\n", "é"]
+    records = [record.format("resource" if i % 2 else "metadata", i, len(b.encode()), b).encode() for i, b in enumerate(bodies)]
+    (tmp_path / "each.warc.gz").write_bytes(b"".join(gzip.compress(r) for r in records))  # one gzip member a record
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    found = sorted((r.record_id, bytes(r.payload).decode()) for r in warc.read_warc(spark, str(tmp_path)).collect())
+    assert found == sorted((str(i), b) for i, b in enumerate(bodies) for _ in range(2))
+    some = warc.read_warc(spark, str(tmp_path), "record_type string, record_id string").where("record_type = 'resource'")
+    assert sorted(r.record_id for r in some.collect()) == ["1", "1", "3", "3"]
+
+
 def test_search_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((3000, 64))
