@@ -6,20 +6,16 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import sys
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = ("settled_prices", "market_regions", "report_files", "forecast_history")
-
 
 def data_root() -> Path:
     root = os.environ.get("TEST_DATA_DIR")
@@ -59,32 +55,3 @@ def small_dir() -> str:
     if not path.exists():
         pytest.skip(f"{path} missing")
     return str(path)
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
-    return con
-
-
-def normalize(rows) -> list[tuple]:
-    out = []
-    for row in rows:
-        vals = []
-        for x in row:
-            if isinstance(x, dt.datetime) and x.tzinfo is not None:
-                x = x.astimezone(dt.timezone.utc).replace(tzinfo=None)
-            elif isinstance(x, float):
-                x = round(x, 9)
-            vals.append(x)
-        out.append(tuple(vals))
-    return sorted(out, key=repr)
-
-
-def assert_same_rows(df, con, sql: str) -> None:
-    got = normalize(df.collect())
-    want = normalize(con.execute(sql).fetchall())
-    assert len(got) == len(want)
-    assert got == want

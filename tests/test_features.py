@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from conftest import assert_same_rows, duck
+from reference_sql import assert_same_rows, duck
 from spotgrid import catalog
 from spotgrid.operators import peak, rolling
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from reference_sql import assert_same_rows, duck
 from spotgrid import catalog
 from spotgrid.functions.quantile import exact_quantile
 from spotgrid.operators import anomaly, forecast, series

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from reference_sql import assert_same_rows, duck
 from spotgrid import catalog
 from spotgrid.operators import forecast_eval, quality, reports
 

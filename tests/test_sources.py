@@ -8,7 +8,7 @@ import zipfile
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from reference_sql import assert_same_rows, duck
 from known_reports import HEADER, MIDNIGHT, known_rows, landing_of
 from spotgrid import catalog
 from spotgrid.sources import decode, landing, records
