@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotgrid.llm import language, mixing, neighbours, pieces, quality, repeats, simhash, toxicity, urls, warc
+from spotgrid.functions.plan import materialize
+from spotgrid.llm import language, mixing, neighbours, pieces, quality, repeats, simhash, token_alignment, top_vectors
+from spotgrid.llm import toxicity, urls, warc
 from spotgrid.session import scratch_path
 
 
@@ -64,6 +66,23 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest(rows, rows.where("vec_id % 20 = 0"), k=20)
 
 
+def best_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 vectors with the largest inner products for every hundredth, exactly."""
+    rows = _table(spark, data_dir, "embeddings")
+    return top_vectors.top_vectors(rows, rows.where("vec_id % 100 = 0"), k=10, scale=1024)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie in each document, and how usual their links are."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = token_alignment.align_texts(docs, token_alignment.load_pair())
+    kept = materialize(aligned.select("row", "doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "links"), "aligned")
+    return token_alignment.link_strengths(kept).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 # Hosts and paths that the page filter blocks or allows.
 URL_RULES = [
     ("block", "net", "/"),
