@@ -26,8 +26,8 @@ from pyspark.sql.window import Window
 from spotgrid.functions.plan import broadcast_if_small
 from spotgrid.session import ship_package
 
-_KNOWN = 300_000  # windows that a task remembers
-_LONGEST = 100  # tokens of a window worth remembering
+_KNOWN = 600_000  # windows that a task remembers
+_LONGEST = 400  # bytes of the ids of a window worth remembering
 _BYTES = 4_000_000  # text turned into one Arrow batch
 # Linked pairs of ids that may be broadcast.
 PAIRS = 1_000_000
@@ -47,11 +47,12 @@ def byte_letters() -> dict[str, int]:
 
 
 class Pair(dict):
-    """Two tokenizers, and the windows of id tuples that they have aligned so far.
+    """Two tokenizers, and the windows that they have aligned so far.
 
     ``byte_level`` is the JSON file of a byte-level BPE vocabulary whose ids follow
-    its merges, ``pieces`` a SentencePiece model file with byte pieces.  A window's
-    value is its groups as text and its links as the bytes of id pairs.
+    its merges, ``pieces`` a SentencePiece model file with byte pieces.  A window is
+    known by its ids of both, the second ones inverted, as the bytes of 32-bit numbers;
+    its value is its groups as text.
     """
 
     def __init__(self, byte_level: str, pieces: str) -> None:
@@ -91,37 +92,30 @@ class Pair(dict):
         return first, second
 
     @cached_property
-    def lengths(self) -> tuple[list[int], list[int]]:
+    def lengths(self) -> tuple[np.ndarray, np.ndarray]:
         """How many bytes every id of both has."""
-        return tuple([len(t) for t in tokens] for tokens in self.tokens)
-
-    @cached_property
-    def sizes(self) -> tuple[np.ndarray, np.ndarray]:
-        """The same as arrays."""
-        return tuple(np.array(lengths) for lengths in self.lengths)
+        return tuple(np.array([len(t) for t in tokens], np.int32) for tokens in self.tokens)
 
     @cached_property
     def spaced(self) -> tuple[np.ndarray, np.ndarray]:
-        """Which ids start with a space."""
+        """Which ids of both start with a space."""
         return tuple(np.array([t.startswith(b" ") for t in tokens]) for tokens in self.tokens)
 
-    def __missing__(self, window: tuple[tuple, tuple]) -> tuple[str, bytes]:
-        (a, b), (size_a, size_b) = window, self.lengths
-        groups, links, first_a, first_b, j, end_a, end_b = [], [], 0, 0, 0, 0, 0
-        for i, token in enumerate(a, 1):
-            end_a += size_a[token]
-            while end_b < end_a:
-                end_b += size_b[b[j]]
-                j += 1
-            if end_a == end_b:
-                if i - first_a == j - first_b == 1:
-                    groups.append(f"{token}|{b[first_b]}")
-                else:
-                    groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-                links += token, b[j - 1]
-                first_a, first_b = i, j
-        value = ";".join(groups), array("i", links).tobytes()
-        if len(a) <= _LONGEST:
+    def __missing__(self, window: bytes) -> str:
+        (tokens_a, tokens_b), ids = self.tokens, array("i", window)
+        groups, own_a, own_b, ahead = [], "", "", 0
+        a, b = [i for i in ids if i >= 0], [~i for i in ids if i < 0]
+        others = iter(b)
+        for i in a:
+            own_a, ahead = f"{own_a},{i}" if own_a else str(i), ahead + len(tokens_a[i])
+            while ahead > 0:
+                j = next(others)
+                own_b, ahead = f"{own_b},{j}" if own_b else str(j), ahead - len(tokens_b[j])
+            if not ahead:
+                groups.append(f"{own_a}|{own_b}")
+                own_a = own_b = ""
+        value = ";".join(groups)
+        if len(window) <= _LONGEST:
             if len(self) >= _KNOWN:
                 self.clear()
             self[window] = value
@@ -133,22 +127,19 @@ class Pair(dict):
         if not raw:
             return nothing
         text = raw.decode(errors="replace")
-        ids = self.byte_level.encode_ordinary(" " + text), self.pieces.encode(text)
-        if any(b"".join([tokens[i] for i in own]) != b" " + raw for tokens, own in zip(self.tokens, ids)):
+        pieces, tokens = self.pieces.encode(text), self.tokens[1]
+        if b"".join([tokens[i] for i in pieces]) != b" " + raw:  # bytes of the other always give the text
             return nothing
-        starts, marked = [], []
-        for own, sizes, spaced in zip(ids, self.sizes, self.spaced):
-            own = np.array(own, np.int32)
-            starts.append(np.cumsum(sizes[own]) - sizes[own])
-            marked.append(starts[-1][spaced[own]])
-        shared = np.intersect1d(*marked, assume_unique=True)[1:]  # both start with a space at byte 0
-        a, b = map(tuple, ids)
-        cuts_a, cuts_b = ([0, *np.searchsorted(s, shared).tolist(), len(own)] for s, own in zip(starts, ids))
-        windows = [
-            self[a[i:k], b[j:m]] for i, k, j, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])
-        ]
-        groups, links = zip(*windows)
-        return len(a), len(b), ";".join(groups), np.frombuffer(b"".join(links), np.int32).reshape(-1, 2)
+        ids = np.array(self.byte_level.encode_ordinary(" " + text), np.int32), np.array(pieces, np.int32)
+        ends = [np.cumsum(lengths[own]) for lengths, own in zip(self.lengths, ids)]
+        marks = np.zeros((2, len(raw) + 2), bool)
+        marks[0, ends[0]] = marks[1, ends[1]] = True
+        a, b = (np.flatnonzero(marks[1 - i, ends[i]]) for i in (0, 1))  # tokens of both that end together
+        before_space = self.spaced[0][ids[0][a[:-1] + 1]] & self.spaced[1][ids[1][b[:-1] + 1]]
+        cuts = [[0, *(4 * (last[:-1][before_space] + 1)).tolist(), 4 * len(own)] for last, own in zip((a, b), ids)]
+        first, second = ids[0].tobytes(), (~ids[1]).tobytes()
+        windows = [self[first[i:k] + second[j:m]] for i, k, j, m in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
+        return len(ids[0]), len(ids[1]), ";".join(windows), np.column_stack((ids[0][a], ids[1][b]))
 
 
 def _unpack(ranks: dict[bytes, int], model: bytes) -> Pair:
