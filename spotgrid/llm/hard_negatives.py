@@ -165,7 +165,8 @@ def hard_negatives(
     order = Window.partitionBy("id", "place").orderBy(F.desc("score"), "found_id")
 
     def best(visitors: DataFrame, k: int, percent: int | None) -> DataFrame:
-        found = visit_shards(rows, visitors.withColumn("shard", every), chunks, _search(k, width, percent), schema)
+        visits = visitors.withColumn("shard", every)
+        found = visit_shards(rows, visits, shards, chunks, _search(k, width, percent), schema)
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
     near = best(asked, positives, None).groupBy("id").agg(

@@ -131,7 +131,9 @@ def top_vectors(
             "shard", F.pmod(F.xxhash64("id", F.lit("start")) % shards + F.col("turn"), F.lit(shards))
         )
         chunks = max(1, -(-n_asked * (upto - done) // (shards * QUERIES)))
-        best = visit_shards(rows, visits.drop("turn"), chunks, _search(k, width), "query_id long, vec_id long, score long")
+        best = visit_shards(
+            rows, visits.drop("turn"), shards, chunks, _search(k, width), "query_id long, vec_id long, score long"
+        )
         if found is not None:
             best = best.unionByName(found.drop("rank"))
         found = materialize(best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k), "best")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
+TASKS = 20_000  # at most so many tasks search at a time
 
 
 def whole_vectors(df: DataFrame, id_col: str, vector_col: str, scale: int, *more: Column) -> DataFrame:
@@ -39,15 +40,20 @@ def usual_width(rows: DataFrame) -> int:
 
 
 def visit_shards(
-    rows: DataFrame, visits: DataFrame, chunks: int, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    rows: DataFrame, visits: DataFrame, shards: int, chunks: int,
+    search: Callable[[pa.Table, pa.Table], pa.Table], schema: str,
 ) -> DataFrame:
-    """``search(shard's rows, its visitors)`` for every shard.
+    """``search(shard's rows, its visitors)`` for every one of ``shards``.
 
     ``visits`` has a row for each query and ``shard`` it visits.  The visitors
     of a shard are dealt over ``chunks`` tasks, each with a copy of its rows.
     """
+    # A search takes long for few bytes: without a number of tasks, many shards would be merged into one.
+    tasks = min(4 * chunks * shards, TASKS)
     copies = rows.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+    copies = copies.repartition(tasks, "shard", "chunk")
     dealt = visits.withColumn("chunk", F.pmod(F.xxhash64("id", F.lit("chunk")), F.lit(chunks)).cast("int"))
+    dealt = dealt.repartition(tasks, "shard", "chunk")
     return copies.groupBy("shard", "chunk").cogroup(dealt.groupBy("shard", "chunk")).applyInArrow(search, schema)
 
 
