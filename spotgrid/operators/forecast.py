@@ -18,6 +18,9 @@ The band is ``yhat +- z * scale * sqrt(sigma^2 + (1 + s)^2 * var_g(h))``:
 residual variance plus the variance of future slope changes at horizon h,
 which arrive at the historical changepoint rate with the historical mean
 squared magnitude.  It is deterministic.
+
+A history of under 7 days has no weekly season, and future time runs slower for
+its trend and band (``flattened``): its slope says little about the next seven.
 """
 
 from __future__ import annotations
@@ -90,7 +93,7 @@ def _trend_basis(tt: np.ndarray, spec: ModelSpec) -> np.ndarray:
     return np.column_stack([np.ones_like(tt), tt, hinge])
 
 
-def _season_basis(day: np.ndarray, week: np.ndarray, spec: ModelSpec) -> np.ndarray:
+def season_basis(day: np.ndarray, week: np.ndarray, spec: ModelSpec) -> np.ndarray:
     cols = []
     for phase, order in ((day, spec.daily_order), (week, spec.weekly_order)):
         for k in range(1, order + 1):
@@ -144,7 +147,7 @@ def _partials(stage: str, model, spec: ModelSpec):
                 tt, ys = _scaled(g, scale[region])
                 y = g["y"].to_numpy(dtype=float) / ys
                 trend = _trend_basis(tt, spec)
-                season = _season_basis(g["day_phase"].to_numpy(float), g["week_phase"].to_numpy(float), spec)
+                season = season_basis(g["day_phase"].to_numpy(float), g["week_phase"].to_numpy(float), spec)
                 a, b = coefs[region]
                 s = season @ b
                 if stage == "trend":
@@ -198,7 +201,25 @@ def _add_partials(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def _solver(stage: str, coefs: dict, sigma2: dict, spec: ModelSpec):
+def ridge_step(
+    gram: np.ndarray, rhs: np.ndarray, tss: float, current: np.ndarray, variance: float, span: float, spec: ModelSpec
+) -> tuple[np.ndarray, float]:
+    """Coefficients after one step from ``current``, and their sum of squared residuals.
+
+    The first ``n_trend`` belong to the trend, of which level and slope are free.
+    A history whose ``span`` is under 7 days has not seen every weekday, so its
+    weekly season stays at 0.
+    """
+    ridge = np.full(len(current), variance / spec.changepoint_prior**2)
+    ridge[:2] = 1e-9
+    ridge[spec.n_trend:] = variance / spec.seasonality_prior**2
+    if span < HORIZON_SECONDS:
+        ridge[spec.n_trend + 2 * spec.daily_order:] = 1e12
+    step = np.linalg.solve(gram + np.diag(ridge) + 1e-12 * np.eye(len(current)), rhs - ridge * current)
+    return current + step, max(tss - 2.0 * float(step @ rhs) + float(step @ gram @ step), 0.0)
+
+
+def _solver(stage: str, coefs: dict, sigma2: dict, scale: dict, spec: ModelSpec):
     """Sum a region's partial normal equations and solve one ridge step.
 
     ``trend`` solves the trend with the seasonality held fixed.  ``joint``
@@ -216,20 +237,9 @@ def _solver(stage: str, coefs: dict, sigma2: dict, spec: ModelSpec):
         gram = np.sum(np.stack([np.asarray(g) for g in pdf["gram"]]), axis=0).reshape(k, k)
         rhs = np.sum(np.stack([np.asarray(r) for r in pdf["rhs"]]), axis=0)
         s2 = sigma2.get(region, 1.0)
-        ridge = np.full(k, s2 / spec.changepoint_prior**2)
-        ridge[:2] = 1e-9
-        if stage == "trend":
-            current = np.zeros(k)
-        else:
-            ridge[spec.n_trend:] = s2 / spec.seasonality_prior**2
-            a, b = coefs[region]
-            current = np.concatenate([a, b])
-        lhs = gram + np.diag(ridge) + 1e-12 * np.eye(k)
-        step = np.linalg.solve(lhs, rhs - ridge * current)
-        sse = max(tss - 2.0 * float(step @ rhs) + float(step @ gram @ step), 0.0)
-        return pd.DataFrame(
-            {"region": [region], "n": [n], "coef": [(current + step).tolist()], "sse": [sse]}
-        )
+        current = np.zeros(k) if stage == "trend" else np.concatenate(coefs[region])
+        solved, sse = ridge_step(gram, rhs, tss, current, s2, scale[region][1], spec)
+        return pd.DataFrame({"region": [region], "n": [n], "coef": [solved.tolist()], "sse": [sse]})
 
     return solve
 
@@ -302,7 +312,7 @@ def fit_seasonal(series: DataFrame, spec: ModelSpec = ModelSpec(), min_rows: int
         # every input partition sends a matrix for each of its regions: too many for one task at a large scale
         group = (F.spark_partition_id() % SUM_GROUPS).alias("_group")
         summed = partial.groupBy("region", group).applyInPandas(_add_partials, PARTIAL_SCHEMA)
-        solved = summed.groupBy("region").applyInPandas(_solver(stage, coefs, sigma2, spec), SOLVED_SCHEMA)
+        solved = summed.groupBy("region").applyInPandas(_solver(stage, coefs, sigma2, scale, spec), SOLVED_SCHEMA)
         out = {r.region: r for r in solved.collect()}
         model.unpersist()
         return out
@@ -327,6 +337,17 @@ def future_grid(last: DataFrame, steps: int = HORIZON_STEPS, step: dt.timedelta
     )
 
 
+def flattened(tt: np.ndarray, span: float) -> np.ndarray:
+    """Scaled times whose future part runs slower after a history of under 7 days.
+
+    The slope of a short history is mostly noise.  The trend goes on by the square of
+    the history's share of 7 days, so by a quarter of its slope after 3.5 days, and in
+    full from 7 days on.
+    """
+    known = min(1.0, span / HORIZON_SECONDS)
+    return np.where(tt > 1.0, 1.0 + (tt - 1.0) * known**2, tt)
+
+
 PREDICTION_SCHEMA = T.StructType(
     [
         T.StructField("region", T.StringType()),
@@ -357,12 +378,10 @@ def predict(grid: DataFrame, models: FittedModels) -> DataFrame:
             out = []
             for region, g in pdf.groupby("region", sort=False):
                 tt, ys = _scaled(g, scale[region])
-                # a history shorter than the horizon says little about the slope: the trend flattens, the more the shorter
-                known = min(1.0, scale[region][1] / HORIZON_SECONDS)
-                tt = np.where(tt > 1.0, 1.0 + (tt - 1.0) * known**2, tt)
+                tt = flattened(tt, scale[region][1])
                 a, b = coefs[region]
                 trend = _trend_basis(tt, spec) @ a
-                s = _season_basis(g["day_phase"].to_numpy(float), g["week_phase"].to_numpy(float), spec) @ b
+                s = season_basis(g["day_phase"].to_numpy(float), g["week_phase"].to_numpy(float), spec) @ b
                 yhat = trend * (1.0 + s)
                 horizon = np.maximum(tt - 1.0, 0.0)
                 delta_var = float(np.mean(np.asarray(a[2:]) ** 2)) if len(a) > 2 else 0.0

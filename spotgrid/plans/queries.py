@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotgrid import catalog, session
-from spotgrid.operators import anomaly, forecast, forecast_eval, ingest, peak, quality, reports, restate, rolling, series
+from spotgrid.operators import anomaly, backtest, demand_curve, forecast, forecast_eval, ingest, peak, quality, regimes, reports
+from spotgrid.operators import restate, rolling, series
 from spotgrid.plans import daily, enrich, jobs
 from spotgrid.sources import decode, landing, records, store
 
@@ -78,6 +79,26 @@ def forecast_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_eval.forecast_run_comparison(catalog.forecast_runs(spark, data_dir))
 
 
+def forecast_known_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_eval.forecast_known_at(catalog.forecast_runs(spark, data_dir), catalog.settled_prices(spark, data_dir))
+
+
+def calibrated_forecast_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_eval.calibrated_forecast_band(catalog.forecast_runs(spark, data_dir), catalog.settled_prices(spark, data_dir))
+
+
+def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backtest.rolling_backtest(series.price_series(catalog.settled_prices(spark, data_dir)))
+
+
+def price_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regimes.price_regimes(catalog.settled_prices(spark, data_dir))
+
+
+def price_by_demand_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand_curve.price_by_demand_curve(catalog.settled_prices(spark, data_dir))
+
+
 # ---------------------------------------------------------------- features
 
 def rolling_7d_mean(spark: SparkSession, data_dir: str) -> DataFrame:
