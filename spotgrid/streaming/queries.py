@@ -8,6 +8,7 @@ from spotgrid import catalog, session
 from spotgrid.operators import quality
 from spotgrid.plans import jobs
 from spotgrid.sources.store import MonthTable
+from spotgrid.streaming import overdue
 from spotgrid.streaming import report_stream as rs
 
 
@@ -41,3 +42,12 @@ def day_completeness_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling statistics, kept up by the stream."""
     return _streamed(spark, data_dir)[1].rolling_table().read().drop("month")
+
+
+def overdue_interval_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of intervals whose price had not arrived by their end, after every file has been read."""
+    work = session.scratch_path(spark, "overdue_stream")
+    tables = overdue.OverdueTables(spark, f"{work}/out")
+    source = rs.table_stream(spark, catalog.table_path(data_dir, "report_files"))
+    rs.run_until_done(overdue.start_overdue_stream(source, tables, f"{work}/checkpoint"))
+    return overdue.overdue_runs(tables)
