@@ -154,11 +154,11 @@ def fit_forest(rows: DataFrame, params: ForestParams = ForestParams()) -> tuple[
     # draws hash the stored values, never the scaled doubles, whose last
     # bits depend on the order in which partial sums meet
     key = [F.col("ts"), F.col("region"), F.col("price"), F.col("demand")]
-    per_tree = valid.select(*key, "price_z", "demand_z", F.explode(F.sequence(F.lit(0), F.lit(params.trees - 1))).alias("tree"))
-    hashed = per_tree.withColumn("_h", F.xxhash64(F.lit(params.seed), F.col("tree"), *key))
-    unit = F.pmod(F.col("_h"), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    drawn = hashed.where(unit < F.lit(min(1.0, 4.0 * psi / n)))
-    ranked = drawn.withColumn("_r", F.row_number().over(Window.partitionBy("tree").orderBy(unit, "ts", "region")))
+    # each row draws its trees first, then is copied for those alone: about 4 * psi copies a tree in all
+    unit = lambda tree: F.pmod(F.xxhash64(F.lit(params.seed), tree, *key), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    trees = F.filter(F.sequence(F.lit(0), F.lit(params.trees - 1)), lambda t: unit(t) < F.lit(min(1.0, 4.0 * psi / n)))
+    drawn = valid.select(*key, "price_z", "demand_z", F.explode(trees).alias("tree"))
+    ranked = drawn.withColumn("_r", F.row_number().over(Window.partitionBy("tree").orderBy(unit(F.col("tree")), "ts", "region")))
     sample = ranked.where(F.col("_r") <= psi).select("tree", "_r", "price_z", "demand_z")
     seed = params.seed
     ship_package(rows.sparkSession)

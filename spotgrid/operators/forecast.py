@@ -27,7 +27,8 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -46,6 +47,7 @@ HORIZON_STEPS = 2016
 HORIZON_SECONDS = HORIZON_STEPS * STEP.total_seconds()
 HOLDOUT = dt.timedelta(days=7)
 MIN_BACKTEST_ROWS = 2 * 7 * 288
+REGIONS_AT_ONCE = 50_000
 
 
 @dataclasses.dataclass(frozen=True)
@@ -416,6 +418,18 @@ def to_decimal_forecast(pred: DataFrame) -> DataFrame:
     )
 
 
+def _in_region_blocks(series: DataFrame, forecast: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``forecast`` of all regions, at most about ``REGIONS_AT_ONCE`` of them together.
+
+    Fitted coefficients pass through Spark's driver and are broadcast: 400 bytes a region.
+    """
+    blocks = -(-series.select("region").distinct().count() // REGIONS_AT_ONCE)
+    if blocks <= 1:
+        return forecast(series)
+    block = F.pmod(F.xxhash64("region"), F.lit(blocks))
+    return reduce(DataFrame.unionByName, [forecast(series.where(block == b)) for b in range(blocks)])
+
+
 def seasonal_forecast(
     series: DataFrame, spec: ModelSpec = ModelSpec(), steps: int = HORIZON_STEPS
 ) -> DataFrame:
@@ -423,9 +437,12 @@ def seasonal_forecast(
 
     ``series`` is ``region, ts, y`` (instants).
     """
-    models = fit_seasonal(series, spec)
-    grid = future_grid(broadcast_if_small(last_instants(series)), steps)
-    return to_decimal_forecast(predict(grid, models))
+
+    def forecast(part: DataFrame) -> DataFrame:
+        grid = future_grid(broadcast_if_small(last_instants(part)), steps)
+        return to_decimal_forecast(predict(grid, fit_seasonal(part, spec)))
+
+    return _in_region_blocks(series, forecast)
 
 
 def holdout_backtest(
@@ -441,6 +458,10 @@ def holdout_backtest(
     after the last training instant, so with gaps it ends early and the tail
     goes unscored.
     """
+    return _in_region_blocks(series, lambda part: _backtest(part, spec, holdout, min_rows, step))
+
+
+def _backtest(series: DataFrame, spec: ModelSpec, holdout: dt.timedelta, min_rows: int, step: dt.timedelta) -> DataFrame:
     hold_us = int(holdout.total_seconds() * 1_000_000)
     ext = series.groupBy("region").agg(F.count(F.lit(1)).alias("n_rows"), F.max("ts").alias("_last"))
     ext = broadcast_if_small(ext.withColumn("eligible", F.col("n_rows") >= min_rows))

@@ -25,6 +25,8 @@ PRICE_INT_DIGITS = 8
 DEMAND_INT_DIGITS = 9
 REGION_MAX_LEN = 10
 
+MONTH = "month"  # partition column of stored tables
+
 
 def pending_day_folders(
     listing: DataFrame,
@@ -37,7 +39,8 @@ def pending_day_folders(
     """Dated folders with report files whose date is not fully loaded.
 
     The date tested is the folder's, not the dates of rows inside it.  Of
-    ``prices`` only the span of the folders' dates is read.
+    ``prices`` only the span of the folders' dates is read, and of a table with a
+    ``month`` column only the months of that span.
     """
     folders = listing.groupBy("folder", "day").agg(F.count(F.lit(1)).alias("n_files"))
     if start is not None:
@@ -48,6 +51,8 @@ def pending_day_folders(
     first, last = folders.agg(F.min("day"), F.max("day")).first()
     if first is not None:
         prices = prices.where((F.col("ts") >= day_start(first)) & (F.col("ts") < day_start(last + dt.timedelta(days=1))))
+        if MONTH in prices.columns:
+            prices = prices.where(F.col(MONTH).between(f"{first:%Y-%m}", f"{last:%Y-%m}"))
     loaded = fully_loaded_days(prices, regions, intervals).select("day")
     return folders.join(loaded, "day", "left_anti").select("folder", "day", "n_files")
 
@@ -68,13 +73,15 @@ def _overflow_or_null(text: Column, scale: int, int_digits: int) -> tuple[Column
 
 
 def constraint_violations(
-    typed: DataFrame, time_range: tuple[dt.datetime, dt.datetime] | None = None
+    typed: DataFrame, time_range: tuple[dt.datetime, dt.datetime] | None = None, unique: bool = False
 ) -> DataFrame:
     """One row per record and broken rule of the fact table.
 
     ``typed`` are records of error-free files with their raw measure text.
     With ``time_range`` (instants, start inclusive, end exclusive) a record
     outside it also breaks ``ts_out_of_range``; by default any time loads.
+    With ``unique`` every record whose ``(ts, region)`` another one has breaks
+    ``duplicate_key``: for rows about to be written, as reports repeat keys.
     """
     price_null, price_over = _overflow_or_null(F.col("price_text"), 2, PRICE_INT_DIGITS)
     demand_null, demand_over = _overflow_or_null(F.col("demand_text"), 3, DEMAND_INT_DIGITS)
@@ -95,7 +102,12 @@ def constraint_violations(
     broken = F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda r: r.isNotNull()
     )
-    return typed.select("file_path", "line_no", F.explode(broken).alias("rule"))
+    found = typed.select("file_path", "line_no", F.explode(broken).alias("rule"))
+    if unique:
+        repeated = typed.groupBy("ts", "region").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        again = typed.join(repeated, ["ts", "region"], "left_semi")
+        found = found.unionByName(again.select("file_path", "line_no", F.lit("duplicate_key").alias("rule")))
+    return found
 
 
 def new_price_keys(first: DataFrame, stored_keys: DataFrame) -> DataFrame:

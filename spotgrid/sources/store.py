@@ -112,9 +112,13 @@ class MonthTable:
 
         Only the months of ``rows`` are rewritten; stored rows of those
         months whose key is not in ``rows`` survive unchanged.  Returns the
-        merged rows of the touched months.
+        merged rows of the touched months.  ``rows`` with a repeated key are
+        refused before anything is written.
         """
         new = materialize(self._prepare(rows))
+        repeated = new.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").limit(5).collect()
+        if repeated:
+            raise ValueError(f"rows for {self.path} repeat keys, e.g. {[tuple(r) for r in repeated]}")
         if not self.has_rows():
             self._write(new, "append")
             return new

@@ -204,3 +204,23 @@ def test_price_with_a_letter_is_not_a_number(spark):
     files = _landing(spark, {base + "a.csv": _csv(HEADER, _record("2026/05/11 00:05:00", "R1", "1d"))})
     result = jobs.plan_load(files, _empty_prices(spark), _regions(spark))
     assert [r.rule for r in result.violations.collect()] == ["price_null"]
+
+
+def test_repeated_keys_are_refused_before_a_write(spark):
+    table = forecast_table(spark, session.scratch_path(spark, "repeats"))
+    row = (dt.datetime(2026, 5, 1), "A", Decimal(1), Decimal(0), Decimal(2), dt.datetime(2026, 5, 1))
+    once = spark.createDataFrame([row], table.schema)
+    table.upsert(once)
+    with pytest.raises(ValueError, match="repeat keys"):
+        table.upsert(once.unionByName(once.withColumn("yhat", F.lit(Decimal(3)))))
+    assert [r.yhat for r in table.read().collect()] == [Decimal(1)]
+
+
+def test_optional_duplicate_key_rule(spark):
+    ts = dt.datetime(2026, 5, 1)
+    rows = [("f", 1, ts, "A"), ("f", 2, ts, "A"), ("f", 3, ts, "B"), ("g", 1, ts + dt.timedelta(minutes=5), "A")]
+    typed = spark.createDataFrame(rows, "file_path string, line_no int, ts timestamp, region string").select(
+        "*", F.lit("1").alias("price_text"), F.lit("1").alias("demand_text"))
+    assert ingest.constraint_violations(typed).count() == 0
+    assert sorted(map(tuple, ingest.constraint_violations(typed, unique=True).collect())) == [
+        ("f", 1, "duplicate_key"), ("f", 2, "duplicate_key")]

@@ -7,9 +7,9 @@ import re
 from pyspark.sql import functions as F
 
 from spotgrid import catalog, session
-from spotgrid.operators import reports, rolling
+from spotgrid.operators import ingest, reports, rolling
 from spotgrid.plans import jobs
-from spotgrid.sources import records
+from spotgrid.sources import landing, records
 from spotgrid.sources.landing import TableLanding
 
 
@@ -65,3 +65,14 @@ def test_results_do_not_depend_on_order_or_partitioning(spark, small_dir):
     a = sorted(tuple(r) for r in records.first_published_prices(files).collect())
     b = sorted(tuple(r) for r in records.first_published_prices(files.repartition(5).orderBy(F.rand(2))).collect())
     assert a == b
+
+
+def test_pending_days_open_only_their_months(spark, small_dir):
+    prices = catalog.settled_prices(spark, small_dir)
+    store = jobs.stage_store(spark, session.scratch_path(spark, "pending"), prices)
+    files = landing.list_report_files(catalog.report_files(spark, small_dir))
+    args = files, store.read(), catalog.market_regions(spark, small_dir)
+    pending = ingest.pending_day_folders(*args)
+    assert re.search(r"PartitionFilters: \[.*month#\d+ >= 2026-0\d.*month#\d+ <= 2026-0\d", _plan(pending))
+    plain = ingest.pending_day_folders(args[0], prices, args[2])
+    assert sorted(map(tuple, pending.collect())) == sorted(map(tuple, plain.collect()))

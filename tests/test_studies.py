@@ -84,6 +84,14 @@ def test_future_time_runs_slower_after_short_histories():
     assert forecast.flattened(np.array([3.0]), 2 * half).tolist() == [3.0]
 
 
+def test_regions_forecast_in_blocks_as_together(spark, monkeypatch):
+    rows = [(r, ts, y + 10 * i) for i, r in enumerate("ABC") for _, ts, y in _daily_wave(3)]
+    df = spark.createDataFrame(rows, "region string, ts timestamp, y double")
+    together = sorted(map(tuple, forecast.seasonal_forecast(df, steps=5).collect()))
+    monkeypatch.setattr(forecast, "REGIONS_AT_ONCE", 1)
+    assert sorted(map(tuple, forecast.seasonal_forecast(df, steps=5).collect())) == together
+
+
 def _all_splits(n: int, least: int):
     for k in range(n // least):
         for inner in itertools.combinations(range(least, n - least + 1), k):
