@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spotgrid.functions.plan import materialize
+from spotgrid.functions.plan import discard, materialize
 from spotgrid.llm.rows import spare_name
 from spotgrid.session import ship_package
 
@@ -79,8 +79,11 @@ def _hashed(docs: DataFrame, keys: str, find: Callable[..., tuple[np.ndarray, np
     return docs.mapInArrow(run, f"{keys}, place int, digest long")
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs(doc_id, text_hash, ...)`` with ``doc``, their number from 0 in the order of these; null ids come last."""
+def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs(doc_id, text_hash, ...)`` with ``doc``, their number from 0 in the order of these, and the table behind it.
+
+    Null ids come last.
+    """
     ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), "text_hash")
     ordered = materialize(ordered.withColumn("row", F.monotonically_increasing_id()), "repeating_texts")
     part = F.shiftright("row", 33)  # the id holds the partition above 33 bits of row number
@@ -91,7 +94,19 @@ def _numbered(docs: DataFrame) -> DataFrame:
         total += r["count"]
     starts = docs.sparkSession.createDataFrame(starts, "part long, start long")
     doc = F.col("start") + F.col("row").bitwiseAND(F.lit((1 << 33) - 1))
-    return ordered.join(F.broadcast(starts), part == F.col("part")).withColumn("doc", doc).drop("row", "part", "start")
+    return ordered.join(F.broadcast(starts), part == F.col("part")).withColumn("doc", doc).drop("row", "part", "start"), ordered
+
+
+def _with_key(rows: DataFrame, keys: DataFrame, total: int) -> DataFrame:
+    """``rows`` joined to ``keys(digest, n, ...)``, each of which ``n`` of ``total`` rows have.
+
+    Rows of one key meet in one task.  Keys with over a thousandth of the rows, under a
+    thousand of them, are broadcast instead, so a passage in every text holds nothing up.
+    """
+    frequent = F.col("n") * 1000 > total
+    few = materialize(keys.where(frequent), "frequent")
+    rest = rows.join(F.broadcast(few), "digest", "left_anti").join(keys.where(~frequent), "digest")
+    return rest.unionByName(rows.join(F.broadcast(few), "digest")).drop("n")
 
 
 def _later_places(docs: DataFrame, min_words: int) -> DataFrame:
@@ -108,8 +123,10 @@ def _later_places(docs: DataFrame, min_words: int) -> DataFrame:
         return places, _run_hashes(words, min_words)[places]
 
     runs = materialize(_hashed(docs, "doc_id long, text_hash long", named), "runs")
-    often = materialize(runs.groupBy("digest").count().where("count > 1").select("digest"), "repeated_runs")
-    texts = _numbered(runs.join(often, "digest").groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places")))
+    often = materialize(runs.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1"), "repeated_runs")
+    shared = _with_key(runs, often, runs.count())
+    texts, numbered = _numbered(shared.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places")))
+    discard(runs, often)
     keys = texts.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "doc", "places")
     on = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
     found = _hashed(docs.join(keys, on).select("doc", "text", "places"), "doc long", passages)
@@ -117,10 +134,13 @@ def _later_places(docs: DataFrame, min_words: int) -> DataFrame:
     at = F.shiftleft("doc", _PLACE_BITS) + F.col("place")
     found = materialize(found.select("digest", at.alias("at")), "passages")
     first = found.groupBy("digest").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = found.join(first.select("digest", "first"), "digest").where("at > first")
+    first = materialize(first, "first_places")
+    later = _with_key(found, first, found.count()).where("at > first")
     place = F.col("at").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).cast("int")
     later = later.groupBy(F.shiftright("at", _PLACE_BITS).alias("doc")).agg(F.collect_set(place).alias("places"))
-    return texts.select("doc", "doc_id", "text_hash").join(later, "doc").drop("doc")
+    places = materialize(texts.select("doc", "doc_id", "text_hash").join(later, "doc").drop("doc"), "later_places")
+    discard(found, first, numbered)
+    return places
 
 
 def stretches(text: str, repeated: list[int], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
@@ -175,9 +195,10 @@ def remove_repeats(
     docs = docs.drop(out)
     names, at = docs.columns, docs.columns.index(text_col)
     span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-    keys = places.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "places")
-    on = F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
-    joined = docs.join(keys, on, "left").select(*[docs[c] for c in names], F.col("places").alias(spare_name(docs, "places")))
+    key, hashed, at_words = (spare_name(docs, c) for c in ("key", "hashed", "places"))
+    keys = places.select(F.col("doc_id").alias(key), F.col("text_hash").alias(hashed), F.col("places").alias(at_words))
+    on = F.col(id_col).cast("long").eqNullSafe(F.col(key)) & (F.xxhash64(text) == F.col(hashed))
+    joined = docs.join(keys, on, "left").select(*names, at_words)
     span = T.StructType().add("start", T.IntegerType()).add("end", T.IntegerType())
     schema = docs.select(*names).schema.add(out, T.ArrayType(span))
     return joined.mapInArrow(cut, schema)
