@@ -1,14 +1,17 @@
 """Text quality by weak supervision.
 
-Rules look at counts of a text and vote good, vote bad or abstain.
-Expectation-maximisation over the vote patterns of all texts estimates how often
-each rule is right, and from that every text's probability of being good,
-without any labels.
+Rules look at counts of a text and vote good, vote bad or abstain on whether it
+has a kind of fault.  Expectation-maximisation over the vote patterns of all texts
+estimates how often each rule is right on sound and on faulty texts, and from
+that every text's probability of being free of the fault, without any labels.  So a
+lone objection that other rules contradict does not reject a text.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -65,59 +68,93 @@ def count_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return rows.mapInArrow(run, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS))
 
 
-def rule_votes() -> dict[str, Column]:
-    """Each rule's vote on a row of ``COUNTS``: -1 for bad, 1 for good, 0 to abstain.
+def rule_votes() -> dict[str, dict[str, Column]]:
+    """For each fault that texts can have, its rules' votes on a row of ``COUNTS``: -1 bad, 1 good, 0 to abstain.
 
-    The absence of one fault says nothing about others, so rules that look for
-    a fault abstain without it.  Only ordinary prose is a vote for good.
+    The rules of a fault measure it in different ways, so that they can confirm or outvote each other.
     """
-    n = F.greatest(F.col("n_words"), F.lit(1))
-    symbols, repeats = F.col("n_symbols") / n, F.col("n_repeat_words") / n
-    distinct, length = F.col("n_distinct_words") / n, F.col("word_chars") / n
+    n, chars = (F.greatest(F.col(c), F.lit(1)) for c in ("n_words", "word_chars"))
+    by_word, by_char, length = F.col("n_symbols") / n, F.col("n_symbols") / chars, F.col("word_chars") / n
+    repeats, lines = F.col("n_repeat_words") / n, F.col("n_dup_lines")
     # Long texts use words again: the share of distinct ones falls slowly with length.
-    variety = distinct * F.pow(F.greatest(n / 500.0, F.lit(1.0)), F.lit(0.2))
-    faults = {
-        "symbols": symbols > 0.1,
-        "repeats": repeats > 0.3,
-        "variety": (F.col("n_words") >= 20) & (variety < 0.4),
-        "lines": F.col("n_dup_lines") >= 3,
-        "word_length": (length < 3) | (length > 10),
+    variety = F.col("n_distinct_words") / n * F.pow(F.greatest(n / 500.0, F.lit(1.0)), F.lit(0.2))
+    vote = lambda bad, good: F.when(bad, -1).when(good, 1).otherwise(0)
+    return {
+        "noise": {
+            "symbols": vote(by_word > 0.1, by_word < 0.02),
+            "symbol_share": vote(by_char > 0.02, by_char < 0.004),
+            "word_length": vote((length < 3.5) | (length > 7), length.between(4, 6.5)),
+        },
+        "repetition": {
+            "repeats": vote(repeats > 0.3, repeats < 0.15),
+            "variety": vote((F.col("n_words") >= 20) & (variety < 0.5), variety > 0.65),
+            "lines": vote((lines >= 3) | (lines * 20 > n), lines == 0),
+        },
     }
-    prose = (symbols < 0.01) & (repeats < 0.2) & (variety > 0.5) & length.between(3, 10)
-    return {k: F.when(bad, -1).otherwise(0) for k, bad in faults.items()} | {"prose": F.when(prose, 1).otherwise(0)}
 
 
-def fit_votes(votes: np.ndarray, times: np.ndarray, rounds: int = 200) -> np.ndarray:
-    """Each rule's accuracy: the chance that a vote of it is right.
+# What is assumed of rules and texts before any vote, and for how large a part of the texts this counts.
+RIGHT_IF_SOUND, RIGHT_IF_FAULTY, SOUND, WEIGHT = 0.9, 0.8, 0.9, 0.01
 
-    ``votes`` holds the distinct vote patterns and ``times`` how many texts
-    have each.  Good and bad are taken to be equally likely before any vote.
-    Rules start at 0.9; those that agree with others gain, and those that
-    contradict them lose.
+
+@dataclass
+class Accuracies:
+    """How often each rule's votes are right on sound and on faulty texts, and the share of sound texts."""
+
+    if_sound: np.ndarray
+    if_faulty: np.ndarray
+    sound: float
+
+    def weights(self) -> tuple[float, np.ndarray, np.ndarray]:
+        """Log odds of a sound text before any vote, and what each rule's good and bad votes add to them."""
+        return (
+            math.log(self.sound / (1 - self.sound)),
+            np.log(self.if_sound / (1 - self.if_faulty)),
+            np.log((1 - self.if_sound) / self.if_faulty),
+        )
+
+
+def fit_votes(votes: np.ndarray, times: np.ndarray, rounds: int = 500) -> Accuracies:
+    """Expectation-maximisation over vote patterns, ``times`` texts having each row of ``votes``.
+
+    A rule that others contradict on sound texts loses weight there, whatever it finds in faulty ones.
     """
-    accuracy = np.full(votes.shape[1], 0.9)
+    total, k = times.sum(), votes.shape[1]
+    own = WEIGHT * total + 2
+    now = Accuracies(np.full(k, RIGHT_IF_SOUND), np.full(k, RIGHT_IF_FAULTY), SOUND)
     for _ in range(rounds):
-        good = 1 / (1 + np.exp(-np.clip(votes @ np.log(accuracy / (1 - accuracy)), -50, 50)))
-        right = np.where(votes > 0, good[:, None], np.where(votes < 0, 1 - good[:, None], 0)) * times[:, None]
-        cast = (np.abs(votes) * times[:, None]).sum(axis=0)
-        now = np.clip((right.sum(axis=0) + 9) / (cast + 10), 0.01, 0.99)
-        if np.abs(now - accuracy).max(initial=0) < 1e-6:
+        start, up, down = now.weights()
+        sound = 1 / (1 + np.exp(-np.clip(start + (votes > 0) @ up + (votes < 0) @ down, -50, 50)))
+
+        def right(sign: int, texts: np.ndarray, assumed: float) -> np.ndarray:
+            good, cast = ((kind * (texts * times)[:, None]).sum(axis=0) for kind in (votes == sign, votes != 0))
+            return np.clip((good + own * assumed) / (cast + own), 0.001, 0.999)
+
+        share = float((sound @ times + own * SOUND) / (total + own))
+        last, now = now, Accuracies(right(1, sound, RIGHT_IF_SOUND), right(-1, 1 - sound, RIGHT_IF_FAULTY), share)
+        moved = [now.if_sound - last.if_sound, now.if_faulty - last.if_faulty, [now.sound - last.sound]]
+        if np.abs(np.concatenate(moved)).max() < 1e-7:
             break
-        accuracy = now
-    return accuracy
+    return now
 
 
 def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``COUNTS``, a vote per rule and ``good``, the probability of good quality, of every row.
+    """``doc_id``, ``COUNTS``, a vote per rule and ``good``, the probability that a text has no fault, of every row.
 
-    The vote patterns, at most three to the power of the rules, are all that
-    reaches the driver.
+    Every kind of fault is judged by its own rules, and ``good`` multiplies the
+    probabilities that a text is free of each.  The vote patterns, at most 27 for each
+    kind, are all that reaches Spark's driver.
     """
-    rules = rule_votes()
-    names = [f"vote_{r}" for r in rules]
-    voted = materialize(count_texts(docs, id_col, text_col).withColumns(dict(zip(names, rules.values()))), "votes")
-    patterns = voted.groupBy(*names).count().orderBy(*names).collect()
-    votes = np.array([r[:-1] for r in patterns], np.int64).reshape(-1, len(names))
-    accuracy = fit_votes(votes, np.array([r["count"] for r in patterns], np.float64))
-    odds = sum((F.col(n) * w for n, w in zip(names, np.log(accuracy / (1 - accuracy)).tolist())), F.lit(0.0))
-    return voted.withColumn("good", 1 / (1 + F.exp(-odds)))
+    kinds = rule_votes()
+    votes = {f"vote_{rule}": vote for rules in kinds.values() for rule, vote in rules.items()}
+    voted, good = materialize(count_texts(docs, id_col, text_col).withColumns(votes), "votes"), F.lit(1.0)
+    for rules in kinds.values():
+        names = [f"vote_{rule}" for rule in rules]
+        patterns = np.array([tuple(r) for r in voted.groupBy(*names).count().orderBy(*names).collect()], np.int64)
+        patterns = patterns.reshape(-1, len(names) + 1)
+        start, up, down = fit_votes(patterns[:, :-1], patterns[:, -1]).weights()
+        odds = F.lit(start)
+        for name, if_good, if_bad in zip(names, up.tolist(), down.tolist()):
+            odds += F.when(F.col(name) > 0, if_good).when(F.col(name) < 0, if_bad).otherwise(0.0)
+        good *= 1 / (1 + F.exp(-odds))
+    return voted.withColumn("good", good)
