@@ -26,7 +26,8 @@ EXAMPLES = 5_000  # labelled texts learned from for each language, about
 BUCKETS = 1 << 16  # trigram hashes
 TEXT_WEIGHT = 100  # trigrams that a long text counts as: neighbours are not independent
 PRIOR_PAGES = 5.0  # pages that a host's suffix, or a suffix's share of all pages, counts as
-_MARKUP = re.compile(rb"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|\s+")
+# What is not closed runs to the end, so that a page is read once however many tags it opens.
+_MARKUP = re.compile(rb"(?is)<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^>]*(?:>|\Z)|\s+")
 
 
 def trigrams(text: bytes) -> np.ndarray:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spotgrid.functions.plan import BROADCAST_MAX_ROWS, materialize
+from spotgrid.llm.rows import spare_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 GROUP_BITS = 7  # about 2 ** GROUP_BITS units meet in one group
@@ -210,7 +211,8 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """The rows of ``docs``, each as often as :func:`mix` takes it.  Equal rows get the most copies dealt to any."""
     dealt = mix(docs, id_col=id_col, text_col=text_col, **options).where("copies > 0")
     dealt = dealt.groupBy("doc_id", "text_hash").agg(F.max("copies").alias("copies"))
-    keys = dealt.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("copies").alias("_n"))
-    on = F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text_col)) == F.col("_hash"))
+    key, hashed, times = (spare_name(docs, c) for c in ("key", "hashed", "times"))
+    keys = dealt.select(F.col("doc_id").alias(key), F.col("text_hash").alias(hashed), F.col("copies").alias(times))
+    on = F.col(id_col).cast("long").eqNullSafe(F.col(key)) & (F.xxhash64(F.col(text_col)) == F.col(hashed))
     rows = docs.join(keys, on)
-    return rows.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_n")))).select(*[docs[c] for c in docs.columns])
+    return rows.withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)

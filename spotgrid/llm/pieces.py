@@ -27,6 +27,7 @@ from spotgrid.session import ship_package
 MARK = "▁"  # stands for a space in pieces
 _CACHED = 600_000  # words whose pieces a task remembers at a time
 _TRIES = 64  # places tried for a trie node's children
+_LONG = 60  # bytes without a space from which characters are looked at
 _ROWS = 500  # texts turned into one Arrow batch
 _CELLS = 100_000  # words times bytes solved at a time
 # Bytes of the character that a byte begins.
@@ -96,8 +97,25 @@ class Unigram:
         # Text is cut where no piece can reach over, and each part is solved once.
         whole = any(b" " in p.lstrip(b" ") or b"\n" in p for p in pieces)
         self.part = re.compile(rb"(?s).+" if whole else rb" +[^ \n]*|[^ \n]+|\n+")
+        self.joined = {t[i : i + 2] for t in (p.decode() for p in pieces) for i in range(len(t) - 1)}
         self.known: dict[bytes, bytes] = {}
 
+    def parts(self, text: bytes) -> list[bytes]:
+        """``text`` cut where no piece can reach over; long runs also between characters that no piece joins."""
+        found: list[bytes] = []
+        for part in self.part.findall(text):
+            try:
+                run = part.decode() if len(part) > _LONG else ""
+            except UnicodeDecodeError:
+                run = ""
+            start = 0
+            for i in range(1, len(run)):
+                if run[i - 1 : i + 1] not in self.joined:
+                    found.append(run[start:i].encode())
+                    start = i
+            found.append(run[start:].encode() if run else part)
+        return found
+
     def best(self, parts: list[bytes]) -> list[list[int]]:
         """Ids of the best cut of every part; of equal ones, that whose last piece starts first.
 
@@ -154,7 +172,7 @@ class Unigram:
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Piece ids of every text; none for an empty one."""
-        cut = [self.part.findall(b" " + t if self.prefix and t else t) for t in texts]
+        cut = [self.parts(b" " + t if self.prefix and t else t) for t in texts]
         if len(self.known) > _CACHED:
             self.known.clear()
         known = self.known

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotgrid.llm.files import file_system
+from spotgrid.llm.rows import spare_name
 from spotgrid.session import scratch_path, ship_package
 
 MOST_BYTES = 2 << 30  # of an index, which every executor fetches
@@ -39,22 +40,23 @@ class UrlRules:
     """Rules in a file made by :meth:`dump`, mapped into memory."""
 
     def __init__(self, file: str) -> None:
-        n, lengths = np.fromfile(file, np.int64, 2)
-        self.lengths = np.fromfile(file, np.int64, lengths, offset=16).tolist()
-        at = 16 + 8 * int(lengths)
+        n, self.longest, lengths = np.fromfile(file, np.int64, 3).tolist()
+        self.lengths = np.fromfile(file, np.int64, lengths, offset=24).tolist()
+        at = 24 + 8 * lengths
         self.keys = np.memmap(file, np.uint64, "r", at, (n,)) if n else np.zeros(0, np.uint64)
         self.ends = np.fromfile(file, np.int64, n + 1, offset=at + 8 * n)
         self.text = np.memmap(file, np.uint8, "r", at + 16 * n + 8)
 
     @staticmethod
-    def dump(rules: Iterable[tuple[str, str, str]]) -> bytes:
+    def dump(rules: list[tuple[str, str, str]]) -> bytes:
         """The index of ``(verdict, host, path)`` rules; of equal hosts and paths the last verdict counts."""
         texts = {(host + path).encode(): verdict for verdict, host, path in rules}
         lengths = sorted({len(path.encode()) for _, _, path in rules})
         keyed = sorted((xxhash.xxh64_intdigest(t), t) for t in texts)
         stored = [texts[t][0].encode() + t for _, t in keyed]
         ends = np.cumsum([0, *map(len, stored)], dtype=np.int64)
-        numbers = np.array([len(keyed), len(lengths), *lengths], np.int64).tobytes()
+        longest = max((len(host.encode()) for _, host, _ in rules), default=0)
+        numbers = np.array([len(keyed), longest, len(lengths), *lengths], np.int64).tobytes()
         data = numbers + np.array([k for k, _ in keyed], np.uint64).tobytes() + ends.tobytes() + b"".join(stored) + b"\0"
         if len(data) > MOST_BYTES:
             raise ValueError(f"the rules take {len(data)} bytes; at most {MOST_BYTES} go to every executor")
@@ -65,6 +67,8 @@ class UrlRules:
         owners, tried = [], []
         for i, (host, path) in enumerate(zip(hosts, paths)):
             name, start = host.encode(), path.encode()
+            if len(name) > self.longest:  # no rule has a longer host, so only its last labels can fit
+                name = name[-self.longest - 1 :].partition(b".")[2]
             while name:
                 for n in self.lengths:
                     if n <= len(start):
@@ -115,4 +119,5 @@ def judge_urls(
     url, new = F.col(url_col), ("host", "path", "rule", "verdict")
     kept = [pages[c] for c in pages.columns if c not in new]
     split = pages.select(*kept, host_of(url).alias("host"), path_of(url).alias("path"))
-    return split.withColumn("_rule", judge("host", "path")).select(*split.columns, "_rule.*")
+    judged = spare_name(split, "judged")
+    return split.withColumn(judged, judge("host", "path")).select(*split.columns, f"{judged}.*")
