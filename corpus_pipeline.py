@@ -3,6 +3,11 @@
 Every stage takes ``(spark, docs, data_dir)`` and works on all rows that the
 one before it kept.  ``run`` writes each stage's result to the shared
 checkpoint folder and reads it back, so a lost executor costs one stage at most.
+
+In every stage a null or empty text is a text without words: it is not toxic, is
+like all other such texts, repeats nothing, has size 0 for the mix, which takes none of
+it, and has no pieces.  Rows with the same id and text are treated alike, ties go to the
+smaller id, an empty table stays empty, and further columns are kept as they are.
 """
 
 from __future__ import annotations
@@ -12,13 +17,15 @@ from pyspark.sql import functions as F
 
 from spotgrid.functions.plan import materialize
 from spotgrid.llm import mixing, pieces, repeats, simhash, toxicity
+from spotgrid.llm.rows import spare_name
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are less likely toxic than not, by their nearest labelled examples."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    scored = toxicity.score_texts(docs, toxicity.fit_examples(docs, labels), out="_toxic")
-    return scored.where("_toxic.score < 0.5").select(*docs.columns)
+    out = spare_name(docs, "toxicity")
+    scored = toxicity.score_texts(docs, toxicity.fit_examples(docs, labels), out=out)
+    return scored.where(F.col(out)["score"] < 0.5).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,8 +35,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages that earlier ones hold; those left empty go."""
-    cut = repeats.remove_repeats(docs, out="_removed")
-    emptied = (F.size("_removed") > 0) & (F.trim("text") == "")
+    out = spare_name(docs, "removed")
+    cut = repeats.remove_repeats(docs, out=out)
+    emptied = (F.size(out) > 0) & (F.trim("text") == "")
     left = cut.where(~F.coalesce(emptied, F.lit(False)))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
