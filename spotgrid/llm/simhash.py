@@ -79,7 +79,9 @@ def near_pairs(nodes: DataFrame, max_bits: int = 3) -> DataFrame:
 
     Each half is stored once.  Probes are the half itself and, of the values
     one bit away, those that set a bit: the other side of such a pair would
-    only find it again.
+    only find it again.  The hint keeps both sides out of the driver: Spark's
+    size estimate leaves out that each node gives some 35 probes, so it would
+    broadcast them.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("two halves with balls of one bit find distances of at most 3 bits")
@@ -94,7 +96,7 @@ def near_pairs(nodes: DataFrame, max_bits: int = 3) -> DataFrame:
                 (bit < 0).alias("same"))
     )
     return (
-        probes.join(table, "key")
+        probes.join(table.hint("merge"), "key")
         .where(~F.col("same") | (F.col("a") < F.col("b")))
         .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
         .select("a", "b")
@@ -110,19 +112,20 @@ def near_duplicates(
     smallest doc_id that links reach.  ``first`` marks the row that stands for
     its component: the one with that doc_id (with repeated ids, the one with
     the smallest text_hash).  Rows without a doc_id come last in that order; a
-    component of only such rows has a null component_id.
+    component of only such rows has a null component_id.  Every join is between
+    tables that grow with ``docs``, so none is left to a broadcast.
     """
     prints = materialize(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     nodes = materialize(prints.groupBy("fp").agg(F.min(order).alias("first")), "nodes")
     roots = connected_components(near_pairs(nodes.select("fp"), max_bits))
-    rooted = nodes.join(roots, nodes.fp == roots.node, "left").select(
+    rooted = nodes.join(roots.hint("merge"), nodes.fp == roots.node, "left").select(
         "fp", F.coalesce("root", "fp").alias("root"), "first"
     )
     least = rooted.groupBy("root").agg(F.min("first").alias("head"))
-    heads = materialize(rooted.join(least, "root").select("fp", "head"), "heads")
+    heads = materialize(rooted.join(least.hint("merge"), "root").select("fp", "head"), "heads")
     here = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
-    return prints.join(heads, "fp").select(
+    return prints.join(heads.hint("merge"), "fp").select(
         "doc_id",
         "text_hash",
         F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),

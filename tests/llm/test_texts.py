@@ -70,6 +70,14 @@ def test_near_pairs_find_every_distance_up_to_three(spark):
     assert {frozenset((r.a, r.b)) for r in found} == want
 
 
+def test_near_duplicates_are_never_joined_by_broadcast(spark):
+    nodes = spark.createDataFrame([(n,) for n in range(9)], "fp long")
+    texts = docs_of(spark, [prose(k, 20) for k in range(9)])
+    for rows in (simhash.near_pairs(nodes), simhash.near_duplicates(texts)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_mix_comes_near_targets_and_repeats_itself(spark):
     texts = [*ODD, *(prose(s, 5 + s % 90) for s in range(600))]
     sources = [None if i % 7 == 0 else f"s{i * i % 5}" for i in range(len(texts))]
