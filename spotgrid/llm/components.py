@@ -17,12 +17,13 @@ def _attach(links: DataFrame, only_smaller: bool) -> DataFrame:
 
     The large-star step moves a node's larger neighbours, the small-star step
     its smaller ones and the node; by turns they leave a star per component.
+    There can be as many nodes as rows, so they are never broadcast.
     """
     ways = _both_ways(links)
     if only_smaller:
         ways = ways.where("b < a")
     least = ways.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-    moved = ways.join(least, "a")
+    moved = ways.join(least.hint("merge"), "a")
     if only_smaller:
         moved = moved.select("b", "m").union(least.select("a", "m"))
     else:

@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from spotgrid.llm import language, mixing, pieces, quality, repeats, simhash, toxicity
+from spotgrid.llm import components, language, mixing, pieces, quality, repeats, simhash, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, text_hash string, score double"
 
@@ -72,8 +72,9 @@ def test_near_pairs_find_every_distance_up_to_three(spark):
 
 def test_near_duplicates_are_never_joined_by_broadcast(spark):
     nodes = spark.createDataFrame([(n,) for n in range(9)], "fp long")
+    links = nodes.selectExpr("fp as a", "fp + 1 as b")
     texts = docs_of(spark, [prose(k, 20) for k in range(9)])
-    for rows in (simhash.near_pairs(nodes), simhash.near_duplicates(texts)):
+    for rows in (simhash.near_pairs(nodes), components._attach(links, only_smaller=True), simhash.near_duplicates(texts)):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
