@@ -1,11 +1,13 @@
 """Decode report files into numbered CSV records on the executors.
 
 This is the one step Spark's readers cannot do: its text source neither
-unzips nor reports a per-file error.  ``mapInArrow`` hands each task Arrow
-batches of files; the task unzips the first member of a ZIP, decodes UTF-8
-with replacement characters, splits lines at CRLF, LF or CR and fields as
-RFC 4180 CSV, and streams the records back in bounded batches.  Everything
-after that (table selection, headers, types, deduplication) is Spark SQL.
+unzips nor reports a per-file error.  A Python function unzips the first
+member of a ZIP, decodes UTF-8 with replacement characters, splits lines at
+CRLF, LF or CR and fields as RFC 4180 CSV, and returns the file's records.
+It is a plain UDF, not an Arrow one: Spark hands those a hundred files at a
+time, where an Arrow batch holds up to 64 MB of them, so a worker's memory does
+not grow with the landing zone.  Everything after that (table selection,
+headers, types, deduplication) is Spark SQL.
 """
 
 from __future__ import annotations
@@ -13,35 +15,13 @@ from __future__ import annotations
 import csv
 import io
 import zipfile
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from spotgrid.session import ship_package
 
-DECODED_SCHEMA = T.StructType(
-    [
-        T.StructField("file_path", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("fields", T.ArrayType(T.StringType())),
-        T.StructField("error", T.StringType()),
-    ]
-)
-
-_ARROW_SCHEMA = pa.schema(
-    [
-        pa.field("file_path", pa.string()),
-        pa.field("line_no", pa.int32()),
-        pa.field("fields", pa.list_(pa.string())),
-        pa.field("error", pa.string()),
-    ]
-)
-
-# Records streamed back per Arrow batch.
-_OUT_BATCH = 50_000
+RECORDS = "array<struct<line_no:int,fields:array<string>,error:string>>"
 
 
 def report_text(content: bytes, is_zip: bool) -> str:
@@ -82,45 +62,17 @@ def split_records(text: str, tables: frozenset[str] | None = None):
 
 
 def _decoder(tables: frozenset[str] | None):
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(content: bytes | None, is_zip: bool | None) -> list[tuple]:
         # constraint ids can be long; the default limit is 128 KiB per field
         csv.field_size_limit(1 << 30)
-        out = {"file_path": [], "line_no": [], "fields": [], "error": []}
-
-        def flush():
-            batch = pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
-            for v in out.values():
-                v.clear()
-            return batch
-
-        for batch in batches:
-            cols = batch.to_pydict()
-            for path, content, is_zip in zip(cols["file_path"], cols["content"], cols["is_zip"]):
-                try:
-                    text = report_text(content or b"", bool(is_zip))
-                except Exception as exc:  # any unreadable archive rejects the file
-                    out["file_path"].append(path)
-                    out["line_no"].append(None)
-                    out["fields"].append(None)
-                    out["error"].append(f"unreadable zip: {type(exc).__name__}: {exc}"[:200])
-                    continue
-                try:
-                    records = list(split_records(text, tables))
-                except csv.Error as exc:
-                    records = []
-                    out["file_path"].append(path)
-                    out["line_no"].append(None)
-                    out["fields"].append(None)
-                    out["error"].append(f"unparseable CSV: {exc}"[:200])
-                for line_no, fields in records:
-                    out["file_path"].append(path)
-                    out["line_no"].append(line_no)
-                    out["fields"].append(fields)
-                    out["error"].append(None)
-                if len(out["file_path"]) >= _OUT_BATCH:
-                    yield flush()
-        if out["file_path"]:
-            yield flush()
+        try:
+            text = report_text(content or b"", bool(is_zip))
+        except Exception as exc:  # any unreadable archive rejects the file
+            return [(None, None, f"unreadable zip: {type(exc).__name__}: {exc}"[:200])]
+        try:
+            return [(line_no, fields, None) for line_no, fields in split_records(text, tables)]
+        except csv.Error as exc:
+            return [(None, None, f"unparseable CSV: {exc}"[:200])]
 
     return decode
 
@@ -139,7 +91,8 @@ def decode_files(files: DataFrame, tables: list[str] | None = None) -> DataFrame
     if inputs.rdd.getNumPartitions() < cores:
         # a landing table stored as a single split would decode on one core
         inputs = inputs.repartition(cores)
-    return inputs.mapInArrow(_decoder(wanted), DECODED_SCHEMA)
+    decode = F.udf(_decoder(wanted), RECORDS, useArrow=False)
+    return inputs.select("file_path", F.inline(decode("content", "is_zip")))
 
 
 def decode_report_lines(files: DataFrame) -> DataFrame:

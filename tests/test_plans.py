@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spotgrid import catalog, session
 from spotgrid.operators import ingest, reports, rolling
 from spotgrid.plans import jobs
-from spotgrid.sources import landing, records
+from spotgrid.sources import decode, landing, records
 from spotgrid.sources.landing import TableLanding
 
 
@@ -25,6 +25,14 @@ def test_rolling_window_shuffles_once_by_region_and_block(spark, small_dir):
     assert "ReadSchema: struct<ts:timestamp,region:string,price:decimal(10,2)>" in plan
 
 
+def test_reports_are_decoded_a_hundred_files_at_a_time(spark):
+    # an Arrow batch would hand up to 64 MB of files to every Python worker at once
+    files = spark.createDataFrame([("a.csv", bytearray(b"D,P5MIN,X"), False)], "file_path string, content binary, is_zip boolean")
+    decoded = decode.decode_files(files)
+    assert "BatchEvalPython" in _plan(decoded) and "Arrow" not in _plan(decoded)
+    assert [tuple(r) for r in decoded.collect()] == [("a.csv", 1, ["D", "P5MIN", "X"], None)]
+
+
 def test_first_published_combines_before_shuffle(spark, small_dir):
     plan = _plan(records.first_published_prices(catalog.report_files(spark, small_dir)))
     assert "partial_min" in plan
