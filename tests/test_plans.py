@@ -11,6 +11,7 @@ from spotgrid.operators import ingest, reports, rolling
 from spotgrid.plans import jobs
 from spotgrid.sources import decode, landing, records
 from spotgrid.sources.landing import TableLanding
+from spotgrid.streaming import overdue
 
 
 def _plan(df) -> str:
@@ -33,6 +34,11 @@ def test_reports_are_decoded_a_hundred_files_at_a_time(spark):
     assert [tuple(r) for r in decoded.collect()] == [("a.csv", 1, ["D", "P5MIN", "X"], None)]
 
 
+def test_overdue_prices_are_decoded_without_arrow_batches(spark, small_dir):
+    plan = _plan(overdue.arrivals(records.with_listing(catalog.report_files(spark, small_dir))))
+    assert "BatchEvalPython" in plan and "Arrow" not in plan
+
+
 def test_first_published_combines_before_shuffle(spark, small_dir):
     plan = _plan(records.first_published_prices(catalog.report_files(spark, small_dir)))
     assert "partial_min" in plan
