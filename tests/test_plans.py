@@ -39,6 +39,13 @@ def test_overdue_prices_are_decoded_without_arrow_batches(spark, small_dir):
     assert "BatchEvalPython" in plan and "Arrow" not in plan
 
 
+def test_daily_loads_decode_pending_folders_without_arrow_batches(spark, small_dir):
+    zone = TableLanding(catalog.report_files(spark, small_dir))
+    files = landing.with_listing(zone.files(["PUBLIC_P5MIN_20260501"]))
+    plan = _plan(records.parse_price_records(None, files=files))
+    assert "BatchEvalPython" in plan and "Arrow" not in plan
+
+
 def test_first_published_combines_before_shuffle(spark, small_dir):
     plan = _plan(records.first_published_prices(catalog.report_files(spark, small_dir)))
     assert "partial_min" in plan
